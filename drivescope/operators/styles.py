@@ -55,7 +55,7 @@ def assign(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Colum
 def _fixed_start(points: DataFrame, features: Sequence[str], k: int) -> list[list[float]] | None:
     aggs = []
     for f in features:
-        aggs += [F.min(f).alias(f"mn_{f}"), F.avg(exact(f)).cast("double").alias(f"av_{f}"), F.max(f).alias(f"mx_{f}")]
+        aggs += [F.min(f).alias(f"mn_{f}"), F.avg(F.col(f"_e_{f}")).cast("double").alias(f"av_{f}"), F.max(f).alias(f"mx_{f}")]
     row = points.agg(F.count(F.lit(1)).alias("n"), *aggs).first()
     if row["n"] == 0:
         return None
@@ -72,7 +72,7 @@ def _means(points: DataFrame, features: Sequence[str], centers) -> dict[int, lis
     rows = (
         points.withColumn("_c", assign(features, centers))
         .groupBy("_c")
-        .agg(*[F.avg(exact(f)).cast("double").alias(f) for f in features])
+        .agg(*[F.avg(F.col(f"_e_{f}")).cast("double").alias(f) for f in features])
         .collect()
     )
     return {r["_c"]: [r[f] for f in features] for r in rows}
@@ -117,7 +117,16 @@ def clustering_cost(points: DataFrame, features: Sequence[str], centers) -> floa
 
 
 def _persisted_points(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
-    return style_features(profiles, features).persist(StorageLevel.MEMORY_AND_DISK)
+    """The points with their exact decimal copies, cached for the iterations.
+
+    There is one point per vehicle; the cache holds four numbers per vehicle and
+    is released when the fit ends.
+    """
+    pts = style_features(profiles, features)
+    pts = pts.select(*features, *[exact(f).alias(f"_e_{f}") for f in features])
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    pts.count()
+    return pts
 
 
 def fit_fixed_start(profiles: DataFrame, k: int = 3, features: Sequence[str] = STYLE_FEATURES):
