@@ -79,7 +79,13 @@ def previous_sample(
 
     # Last sample of each bucket, moved to the next non-empty bucket of its group.
     last = body.groupBy(*KEYS, "_bucket").agg(
-        F.max(F.struct("ts_ms", *order, "speed_kmh")).alias("_last")
+        F.max(
+            F.struct(
+                F.col("ts_ms").alias("t"),
+                *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                F.col("speed_kmh").alias("v"),
+            )
+        ).alias("_last")
     )
     nxt = Window.partitionBy(*KEYS).orderBy("_bucket")
     carry = (
@@ -88,9 +94,9 @@ def previous_sample(
         .select(
             *[F.col(k) for k in KEYS],
             "_bucket",
-            F.col("_last.ts_ms").alias("ts_ms"),
-            *[F.col(f"_last.{c}").alias(c) for c in order],
-            F.col("_last.speed_kmh").alias("speed_kmh"),
+            F.col("_last.t").alias("ts_ms"),
+            *[F.col(f"_last.o{i}").alias(c) for i, c in enumerate(order) if c != "speed_kmh"],
+            F.col("_last.v").alias("speed_kmh"),
             F.lit(True).alias("_carry"),
         )
     )

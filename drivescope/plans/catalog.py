@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from drivescope.operators import audit, energy_model, profiles, reports, scenarios, steps, stored, styles
 from drivescope.session import new_location
-from drivescope.sources import profile_store
+from drivescope.sources import csv_telemetry, profile_store
 
 
 # ---------------------------------------------------------------- tables
@@ -349,3 +349,15 @@ def telemetry_energy_model_job(spark: SparkSession, tables: str) -> DataFrame:
         "vehicle_id", F.col("label").alias("energy_per_trip"), "predicted_energy"
     )
 
+
+
+# ---------------------------------------------------------------- CSV uploads
+
+
+def csv_telemetry_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed records of the '.csv' files held in the sensor_csv_lines table."""
+    return csv_telemetry.parse_telemetry_lines(sensor_csv_lines(spark, tables))
+
+
+def csv_file_audit(spark: SparkSession, tables: str) -> DataFrame:
+    return csv_telemetry.csv_file_audit(sensor_csv_lines(spark, tables))
