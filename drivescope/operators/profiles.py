@@ -43,7 +43,7 @@ def merge_partials(partials: DataFrame, keys: Sequence[str], trips: bool = True)
     trip_id among the input rows (each input row being one trip or a piece of one)."""
     aggs = [F.sum(c).cast("bigint").alias(c) for c in COUNT_PARTS] + [resum(c).alias(c) for c in SUM_PARTS]
     if trips:
-        aggs.append(F.count("trip_id").alias("total_trips"))
+        aggs.append(F.count(F.when(F.col("kept_n") > 0, F.col("trip_id"))).alias("total_trips"))
     return partials.groupBy(*keys).agg(*aggs)
 
 
