@@ -361,3 +361,16 @@ def csv_telemetry_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     return csv_telemetry.csv_file_audit(sensor_csv_lines(spark, tables))
+
+
+# ---------------------------------------------------------------- incremental
+
+
+def incremental_vehicle_profiles(spark: SparkSession, tables: str, every_days: int = 7) -> DataFrame:
+    """Profiles refreshed batch by batch from telemetry cut at received_at
+    midnights (every ``every_days`` days), each batch reading only its rows."""
+    from drivescope.streaming.profile_state import daily_cuts, incremental_profiles
+
+    tel = telemetry(spark, tables)
+    cuts = daily_cuts(tel)[every_days - 1 :: every_days]
+    return incremental_profiles(spark, tel, new_location(spark, "incremental-profiles"), cuts)
