@@ -1,6 +1,6 @@
 -- Reference SQL (DuckDB) for complete samples; tests compare the Spark job with it.
 WITH clean AS (
-  SELECT sample_id, vehicle_id, trip_id, ts_ms,
+  SELECT sample_id, vehicle_id, trip_id, ts_ms, received_at,
          CASE WHEN isnan(speed_kmh) THEN NULL ELSE speed_kmh END AS speed_kmh,
          CASE WHEN isnan(out_temp_c) THEN NULL ELSE out_temp_c END AS out_temp_c,
          CASE WHEN isnan(maf_gps) THEN NULL ELSE maf_gps END AS maf_gps
@@ -10,7 +10,7 @@ WITH clean AS (
 ), paired AS (
   SELECT *, lag(ts_ms) OVER w AS prev_ts_ms, lag(speed_kmh) OVER w AS prev_speed_kmh
   FROM complete
-  WINDOW w AS (PARTITION BY vehicle_id, trip_id ORDER BY ts_ms, sample_id)
+  WINDOW w AS (PARTITION BY vehicle_id, trip_id ORDER BY ts_ms, sample_id, received_at)
 ), deltas AS (
   SELECT *, (ts_ms - prev_ts_ms) / 1000e0 AS delta_t_sec,
             (speed_kmh - prev_speed_kmh) / 3.6e0 AS delta_v_mps

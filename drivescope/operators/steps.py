@@ -30,8 +30,10 @@ from drivescope.functions.numeric import nan_to_null
 from drivescope.schemas import ACCEL_THRESHOLD_MPS2, DEFAULT_BUCKET_MS, MAX_GAP_S, TELEMETRY_COLUMNS
 
 KEYS = ["vehicle_id", "trip_id"]
-# Tie-breakers for samples of one trip that share a timestamp.
-SAMPLE_ORDER = ("sample_id",)
+# Tie-breakers for samples of one trip that share a timestamp.  A sample
+# delivered twice sorts its first delivery first, so a later delivery is only
+# ever a 0 s step after it and changes nothing.
+SAMPLE_ORDER = ("sample_id", "received_at")
 READING_ORDER = ("speed_kmh", "out_temp_c", "maf_gps")
 
 
@@ -40,12 +42,16 @@ def clean_readings(telemetry: DataFrame) -> DataFrame:
     return telemetry.withColumns({c: nan_to_null(c) for c in ("speed_kmh", "out_temp_c", "maf_gps")})
 
 
-def complete_samples(telemetry: DataFrame, columns: Sequence[str] = TELEMETRY_COLUMNS) -> DataFrame:
+def complete_samples(
+    telemetry: DataFrame, columns: Sequence[str] = TELEMETRY_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Samples that have both a speed and a timestamp; NaN readings become NULL.
 
     Copies stay as they are: the later steps see them as repeats of a timestamp.
+    ``keep`` names extra columns to carry along when present (tie-breakers).
     """
-    cols = [c for c in columns if c in telemetry.columns]
+    wanted = list(columns) + [c for c in keep if c not in columns]
+    cols = [c for c in wanted if c in telemetry.columns]
     return clean_readings(telemetry.select(*cols)).where(
         F.col("speed_kmh").isNotNull() & F.col("ts_ms").isNotNull()
     )
@@ -68,7 +74,7 @@ def previous_sample(
     ``samples`` must already be complete (see complete_samples).  With
     ``bucket_ms=None`` a plain window per (vehicle, trip) is used.
     """
-    order = list(order)
+    order = [c for c in order if c in samples.columns]
     if bucket_ms is None:
         w = Window.partitionBy(*KEYS).orderBy("ts_ms", *order)
         return samples.withColumns(
@@ -142,7 +148,7 @@ def flagged_steps(
     """The whole step chain: complete samples, predecessor, deltas, kept steps,
     acceleration and both flags.  ``complete=True`` skips the completeness filter
     for input that already passed it."""
-    samples = telemetry if complete else complete_samples(telemetry, TELEMETRY_COLUMNS)
+    samples = telemetry if complete else complete_samples(telemetry, TELEMETRY_COLUMNS, keep=order)
     steps = step_deltas(previous_sample(samples, order, bucket_ms))
     kept = step_acceleration(kept_steps(steps, max_gap_s))
     return flag_harsh_brake(flag_rapid_accel(kept, threshold), threshold)
@@ -180,7 +186,7 @@ def step_drop_reasons(
     bucket_ms: int | None = DEFAULT_BUCKET_MS,
 ) -> DataFrame:
     """Count every sample as kept or by the reason the profile job drops it."""
-    cleaned = clean_readings(telemetry.select(*TELEMETRY_COLUMNS))
+    cleaned = clean_readings(telemetry.select(*TELEMETRY_COLUMNS, *[c for c in order if c in telemetry.columns and c not in TELEMETRY_COLUMNS]))
     complete = F.col("speed_kmh").isNotNull() & F.col("ts_ms").isNotNull()
     incomplete = cleaned.where(~complete).select(F.lit("incomplete").alias("reason"))
     steps = step_deltas(previous_sample(cleaned.where(complete), order, bucket_ms))

@@ -52,12 +52,17 @@ def complete_samples(spark: SparkSession, tables: str) -> DataFrame:
     return steps.complete_samples(telemetry(spark, tables))
 
 
+def _paired(spark: SparkSession, tables: str) -> DataFrame:
+    samples = steps.complete_samples(telemetry(spark, tables), keep=steps.SAMPLE_ORDER)
+    return steps.previous_sample(samples).drop("received_at")
+
+
 def previous_sample(spark: SparkSession, tables: str) -> DataFrame:
-    return steps.previous_sample(steps.complete_samples(telemetry(spark, tables)))
+    return _paired(spark, tables)
 
 
 def step_deltas(spark: SparkSession, tables: str) -> DataFrame:
-    return steps.step_deltas(previous_sample(spark, tables))
+    return steps.step_deltas(_paired(spark, tables))
 
 
 def kept_steps(spark: SparkSession, tables: str) -> DataFrame:

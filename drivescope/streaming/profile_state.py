@@ -76,7 +76,8 @@ class ProfileState:
         self.order = list(order)
         self.bucket_ms = bucket_ms
         self.with_events = with_events
-        self.columns = [c for c in TELEMETRY_COLUMNS if c != "sample_id" or "sample_id" in self.order]
+        base = [c for c in TELEMETRY_COLUMNS if c != "sample_id" or "sample_id" in self.order]
+        self.columns = base + [c for c in self.order if c not in base]
 
     # ------------------------------------------------------------ storage
 
