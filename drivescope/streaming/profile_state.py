@@ -32,6 +32,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drivescope.operators.profiles import COUNT_PARTS, SUM_PARTS, finish_profiles, merge_partials, step_partials
 from drivescope.operators.steps import (
@@ -116,9 +117,6 @@ class ProfileState:
         sums = ", ".join(f"{c} decimal(38,10)" for c in SUM_PARTS)
         return f"vehicle_id bigint, trip_id bigint, _bucket bigint, {counts}, {sums}"
 
-    def _samples(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("samples"))
-
     def _day(self, bucket):
         per_day = max(1, 86_400_000 // self.bucket_ms)
         return F.floor(bucket / F.lit(per_day)).cast("bigint")
@@ -126,7 +124,7 @@ class ProfileState:
     def _materialize(self, df: DataFrame, batch_id: int, name: str) -> DataFrame:
         path = self._path("work", f"batch={batch_id}", name)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # ------------------------------------------------------------ refresh
 
@@ -140,8 +138,9 @@ class ProfileState:
 
         new = complete_samples(rows, self.columns).withColumn("_bucket", time_bucket(self.bucket_ms))
         new = new.withColumn("_day", self._day(F.col("_bucket")))
+        schema = new.schema
         new.write.mode("overwrite").partitionBy("_day").parquet(self._path("samples", f"batch={batch_id}"))
-        new = self.spark.read.parquet(self._path("samples", f"batch={batch_id}")).drop("batch", "_day")
+        new = self.spark.read.schema(schema).parquet(self._path("samples", f"batch={batch_id}")).drop("_day")
         consumed = new.agg(F.count(F.lit(1)).alias("n")).first()["n"]
 
         units_prev = self._read("units", prev, self._unit_schema())
@@ -162,7 +161,9 @@ class ProfileState:
         # The store is partitioned by day of bucket; the day in the join lets
         # dynamic partition pruning skip every day without a needed unit.
         needed_days = needed.withColumn("_day", self._day(F.col("_bucket")))
-        samples = _semi(self._samples().drop("batch"), needed_days, [*UNIT, "_day"]).drop("_bucket", "_day")
+        with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        stored = self.spark.read.schema(with_batch).parquet(self._path("samples")).drop("batch")
+        samples = _semi(stored, needed_days, [*UNIT, "_day"]).drop("_bucket", "_day")
         flagged = flagged_steps(samples, self.order, bucket_ms=self.bucket_ms, complete=True).withColumn(
             "_bucket", time_bucket(self.bucket_ms)
         )
