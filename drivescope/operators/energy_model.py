@@ -53,6 +53,9 @@ def energy_pipeline(
         seed=seed,
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
+        # Keep each row's tree node between levels instead of recomputing it.
+        cacheNodeIds=True,
+        maxMemoryInMB=512,
     )
     return Pipeline(stages=[assembler, gbt])
 

@@ -9,9 +9,11 @@ ACCEL_THRESHOLD_MPS2 = 2.5  # rapid acceleration above +2.5 m/s², harsh braking
 MAX_GAP_S = 100.0  # a step must be strictly shorter than 100 s to count
 KMH_PER_MPS = 3.6
 
-# Samples are split into time buckets of this many milliseconds for the
-# predecessor search, so that no single (vehicle, trip) group lands in one task.
-DEFAULT_BUCKET_MS = 3_600_000
+# Samples are split into time buckets of this many milliseconds (ten minutes)
+# for the predecessor search, so that no single (vehicle, trip) group lands in
+# one task: even a group that mixes many vehicles (a missing vehicle key) holds
+# only ten minutes of their samples per bucket.
+DEFAULT_BUCKET_MS = 600_000
 
 TELEMETRY_COLUMNS = [
     "sample_id",

@@ -17,8 +17,10 @@ result equals the batch job for any split into batches).
 
 State layout under ``state_dir``:
 
-* ``samples/batch=<id>/`` complete samples received by each batch,
-* ``units/v=<id>/``, ``profiles/v=<id>/``, ``events/v=<id>/`` snapshots,
+* ``samples/batch=<id>/_day=<d>/`` complete samples received by each batch,
+* ``units/_day=<d>/`` and ``events/_day=<d>/`` live tables, partitioned by day of
+  bucket; a batch rewrites only the days it touches,
+* ``work/batch=<id>/`` what the batch staged (new day partitions, profiles),
 * ``log/<id>.json`` the commit record of each batch (rows consumed, received_at
   range), written last.  A batch whose record exists is skipped, so rerunning
   it, or replaying it after a restart, changes nothing.
@@ -95,47 +97,95 @@ class ProfileState:
         done = self.committed()
         return done[-1] if done else None
 
-    def _read(self, name: str, version: int | None, schema) -> DataFrame:
-        if version is None:
+    def _read_live(self, name: str, schema: str) -> DataFrame:
+        path = self._path(name)
+        if not os.path.isdir(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(name, f"v={version}"))
+        return self.spark.read.schema(schema).parquet(path)
 
     def profiles(self) -> DataFrame:
-        return self._read("profiles", self._latest(), PROFILE_SCHEMA)
+        latest = self._latest()
+        if latest is None:
+            return self.spark.createDataFrame([], PROFILE_SCHEMA)
+        return self.spark.read.schema(PROFILE_SCHEMA).parquet(self._path("work", f"batch={latest}", "profiles"))
 
     def events(self) -> DataFrame:
-        return self._read("events", self._latest(), self._event_schema())
+        return self._read_live("events", self._event_schema()).drop("_day")
 
     def _event_schema(self):
         return (
             "sample_id bigint, vehicle_id bigint, trip_id bigint, ts_ms bigint, speed_kmh double, "
-            "delta_t_sec double, accel_mps2 double, event_type string, _bucket bigint"
+            "delta_t_sec double, accel_mps2 double, event_type string, _bucket bigint, _day bigint"
         )
 
     def _unit_schema(self):
         counts = ", ".join(f"{c} bigint" for c in COUNT_PARTS)
         sums = ", ".join(f"{c} decimal(38,10)" for c in SUM_PARTS)
-        return f"vehicle_id bigint, trip_id bigint, _bucket bigint, {counts}, {sums}"
+        return f"vehicle_id bigint, trip_id bigint, _bucket bigint, {counts}, {sums}, _day bigint"
 
     def _day(self, bucket):
         per_day = max(1, 86_400_000 // self.bucket_ms)
         return F.floor(bucket / F.lit(per_day)).cast("bigint")
 
-    def _materialize(self, df: DataFrame, batch_id: int, name: str) -> DataFrame:
+    def _materialize(self, df: DataFrame, batch_id: int, name: str, schema=None) -> DataFrame:
         path = self._path("work", f"batch={batch_id}", name)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(schema or df.schema).parquet(path)
+
+    def _publish(self, batch_id: int, name: str, schema: str) -> None:
+        """Replace the day partitions staged by this batch in the live table.
+
+        Only the days the batch touched are rewritten (dynamic partition
+        overwrite), so the cost follows the batch, not the table.  Staged files
+        stay until the batch commits, so a replay can publish them again.
+        """
+        staged = self._path("work", f"batch={batch_id}", name)
+        (
+            self.spark.read.schema(schema)
+            .parquet(staged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_day")
+            .parquet(self._path(name))
+        )
 
     # ------------------------------------------------------------ refresh
 
     def apply(self, rows: DataFrame, batch_id: int) -> bool:
-        """Fold one batch of telemetry rows into the state; False if it already ran."""
+        """Fold one batch of telemetry rows into the state; False if it already ran.
+
+        The batch stages the new content of every day partition it changes,
+        marks the stage complete, publishes the staged days into the live unit
+        and event tables, and finally writes its commit record.  A batch that
+        stopped after staging publishes the same stage again when replayed.
+        """
         if batch_id in self.committed():
             return False
         prev = self._latest()
         if prev is not None and batch_id < prev:
             return False
+        staged_mark = self._path("work", f"batch={batch_id}", "_STAGED")
+        if not os.path.exists(staged_mark):
+            consumed = self._stage(rows, batch_id)
+            with open(staged_mark, "w") as f:
+                json.dump({"rows": consumed}, f)
+        with open(staged_mark) as f:
+            consumed = json.load(f)["rows"]
+        self._publish(batch_id, "units", self._unit_schema())
+        if self.with_events:
+            self._publish(batch_id, "events", self._event_schema())
+
+        os.makedirs(self._path("log"), exist_ok=True)
+        record = {"batch": batch_id, "rows": int(consumed)}
+        if "received_at" in rows.columns:
+            span = rows.agg(F.min("received_at").alias("a"), F.max("received_at").alias("b")).first()
+            record["received_from"] = str(span["a"])
+            record["received_to"] = str(span["b"])
+        with open(self._path("log", f"{batch_id}.json"), "w") as f:
+            json.dump(record, f)
+        return True
 
+    def _stage(self, rows: DataFrame, batch_id: int) -> int:
         new = complete_samples(rows, self.columns).withColumn("_bucket", time_bucket(self.bucket_ms))
         new = new.withColumn("_day", self._day(F.col("_bucket")))
         schema = new.schema
@@ -143,27 +193,29 @@ class ProfileState:
         new = self.spark.read.schema(schema).parquet(self._path("samples", f"batch={batch_id}")).drop("_day")
         consumed = new.agg(F.count(F.lit(1)).alias("n")).first()["n"]
 
-        units_prev = self._read("units", prev, self._unit_schema())
+        units_live = self._read_live("units", self._unit_schema())
         fresh_units = new.select(*UNIT).distinct().withColumn("_new", F.lit(True))
-        known = _semi(units_prev.select(*UNIT), fresh_units, KEYS).withColumn("_new", F.lit(False))
+        known = _semi(units_live.select(*UNIT), fresh_units, KEYS).withColumn("_new", F.lit(False))
         units = known.unionByName(fresh_units).groupBy(*UNIT).agg(F.max("_new").alias("_new"))
         by_group = Window.partitionBy(*KEYS).orderBy("_bucket")
         units = units.withColumn("_affected", F.col("_new") | F.coalesce(F.lag("_new").over(by_group), F.lit(False)))
         units = units.withColumn(
             "_needed", F.col("_affected") | F.coalesce(F.lead("_affected").over(by_group), F.lit(False))
         )
+        units = units.withColumn("_day", self._day(F.col("_bucket")))
         # Small tables (one row per unit) are written once and read back, so the
         # later steps neither recompute them nor depend on their lineage.
-        units = self._materialize(units, batch_id, "units")
-        affected = units.where("_affected").select(*UNIT)
-        needed = units.where("_needed").select(*UNIT)
+        units = self._materialize(units, batch_id, "unit_flags")
+        affected = units.where("_affected").select(*UNIT, "_day")
+        needed = units.where("_needed").select(*UNIT, "_day")
+        # Days whose partitions change; one number per day, so the list is small.
+        days = [r[0] for r in affected.select("_day").distinct().collect()]
 
         # The store is partitioned by day of bucket; the day in the join lets
         # dynamic partition pruning skip every day without a needed unit.
-        needed_days = needed.withColumn("_day", self._day(F.col("_bucket")))
         with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
         stored = self.spark.read.schema(with_batch).parquet(self._path("samples")).drop("batch")
-        samples = _semi(stored, needed_days, [*UNIT, "_day"]).drop("_bucket", "_day")
+        samples = _semi(stored, needed, [*UNIT, "_day"]).drop("_bucket", "_day")
         flagged = flagged_steps(samples, self.order, bucket_ms=self.bucket_ms, complete=True).withColumn(
             "_bucket", time_bucket(self.bucket_ms)
         )
@@ -177,34 +229,32 @@ class ProfileState:
                 *[F.col(f"_l.{c}").alias(c) for c in UNIT],
                 *[F.coalesce(F.col(f"_r.{c}"), zero[c]).alias(c) for c in COUNT_PARTS],
                 *[F.col(f"_r.{c}").alias(c) for c in SUM_PARTS],
+                F.col("_l._day").alias("_day"),
             )
         )
-        units_new = _semi(units_prev, affected, UNIT, "left_anti").unionByName(recomputed)
-        units_new.write.mode("overwrite").parquet(self._path("units", f"v={batch_id}"))
-        units_new = self._read("units", batch_id, self._unit_schema())
+        touched = F.col("_day").isin(days)
+        staged_units = _semi(units_live.where(touched), affected, UNIT, "left_anti").unionByName(recomputed)
+        staged_units = self._materialize(staged_units, batch_id, "units", self._unit_schema())
 
+        # Profiles of the affected vehicles from the units as they will be published.
+        units_after = units_live.where(~touched).unionByName(staged_units)
         vehicles = affected.select("vehicle_id").distinct()
-        trips = merge_partials(_semi(units_new, vehicles, ["vehicle_id"]), KEYS, trips=False)
+        trips = merge_partials(_semi(units_after, vehicles, ["vehicle_id"]), KEYS, trips=False)
         fresh = finish_profiles(merge_partials(trips, ["vehicle_id"])).select(*PROFILE_COLUMNS)
-        kept = _semi(self._read("profiles", prev, PROFILE_SCHEMA), vehicles, ["vehicle_id"], "left_anti")
+        before = self.profiles()
+        kept = _semi(before, vehicles, ["vehicle_id"], "left_anti")
         kept.unionByName(fresh).repartition(1).write.mode("overwrite").parquet(
-            self._path("profiles", f"v={batch_id}")
+            self._path("work", f"batch={batch_id}", "profiles")
         )
 
         if self.with_events:
-            ev = event_rows(flagged).withColumn("_bucket", time_bucket(self.bucket_ms))
-            old = _semi(self._read("events", prev, self._event_schema()), affected, UNIT, "left_anti")
-            old.unionByName(ev).write.mode("overwrite").parquet(self._path("events", f"v={batch_id}"))
-
-        os.makedirs(self._path("log"), exist_ok=True)
-        record = {"batch": batch_id, "rows": int(consumed)}
-        if "received_at" in rows.columns:
-            span = rows.agg(F.min("received_at").alias("a"), F.max("received_at").alias("b")).first()
-            record["received_from"] = str(span["a"])
-            record["received_to"] = str(span["b"])
-        with open(self._path("log", f"{batch_id}.json"), "w") as f:
-            json.dump(record, f)
-        return True
+            ev = event_rows(flagged).withColumns(
+                {"_bucket": time_bucket(self.bucket_ms), "_day": self._day(time_bucket(self.bucket_ms))}
+            )
+            events_live = self._read_live("events", self._event_schema())
+            old = _semi(events_live.where(touched), affected, UNIT, "left_anti")
+            self._materialize(old.unionByName(ev), batch_id, "events", self._event_schema())
+        return int(consumed)
 
 
 def incremental_profiles(
