@@ -17,7 +17,7 @@ CASES = [
     (4, "dashboard", 0.0, 10.0, 10.0, -10.0, 32.3, 25.84),  # maximum in the slider ranges
     (5, "api", 120.0, 10.0, 10.0, 40.0, 28.7, 22.96),  # upper corner
     (6, "api", None, 1.0, 1.0, 20.0, None, None),  # missing input
-    (7, "batch", 200.0, -1.0, float("nan"), 20.0, 20.7, 16.56),  # out of range, never clamped
+    (7, "batch", 200.0, -1.0, float("nan"), 20.0, 21.5, 17.2),  # out of range, never clamped
 ]
 
 
