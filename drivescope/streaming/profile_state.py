@@ -46,6 +46,7 @@ from drivescope.operators.steps import (
     time_bucket,
 )
 from drivescope.schemas import DEFAULT_BUCKET_MS, PROFILE_COLUMNS, PROFILE_SCHEMA, TELEMETRY_COLUMNS
+from drivescope.session import list_names, path_exists, read_text, write_text
 
 UNIT = [*KEYS, "_bucket"]
 
@@ -88,10 +89,8 @@ class ProfileState:
         return os.path.join(self.dir, *parts)
 
     def committed(self) -> list[int]:
-        log = self._path("log")
-        if not os.path.isdir(log):
-            return []
-        return sorted(int(n[:-5]) for n in os.listdir(log) if n.endswith(".json"))
+        names = list_names(self.spark, self._path("log"))
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json"))
 
     def _latest(self) -> int | None:
         done = self.committed()
@@ -99,7 +98,7 @@ class ProfileState:
 
     def _read_live(self, name: str, schema: str) -> DataFrame:
         path = self._path(name)
-        if not os.path.isdir(path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
@@ -165,24 +164,20 @@ class ProfileState:
         if prev is not None and batch_id < prev:
             return False
         staged_mark = self._path("work", f"batch={batch_id}", "_STAGED")
-        if not os.path.exists(staged_mark):
+        if not path_exists(self.spark, staged_mark):
             consumed = self._stage(rows, batch_id)
-            with open(staged_mark, "w") as f:
-                json.dump({"rows": consumed}, f)
-        with open(staged_mark) as f:
-            consumed = json.load(f)["rows"]
+            write_text(self.spark, staged_mark, json.dumps({"rows": consumed}))
+        consumed = json.loads(read_text(self.spark, staged_mark))["rows"]
         self._publish(batch_id, "units", self._unit_schema())
         if self.with_events:
             self._publish(batch_id, "events", self._event_schema())
 
-        os.makedirs(self._path("log"), exist_ok=True)
         record = {"batch": batch_id, "rows": int(consumed)}
         if "received_at" in rows.columns:
             span = rows.agg(F.min("received_at").alias("a"), F.max("received_at").alias("b")).first()
             record["received_from"] = str(span["a"])
             record["received_to"] = str(span["b"])
-        with open(self._path("log", f"{batch_id}.json"), "w") as f:
-            json.dump(record, f)
+        write_text(self.spark, self._path("log", f"{batch_id}.json"), json.dumps(record))
         return True
 
     def _stage(self, rows: DataFrame, batch_id: int) -> int:
@@ -243,7 +238,7 @@ class ProfileState:
         fresh = finish_profiles(merge_partials(trips, ["vehicle_id"])).select(*PROFILE_COLUMNS)
         before = self.profiles()
         kept = _semi(before, vehicles, ["vehicle_id"], "left_anti")
-        kept.unionByName(fresh).repartition(1).write.mode("overwrite").parquet(
+        kept.unionByName(fresh).write.mode("overwrite").parquet(
             self._path("work", f"batch={batch_id}", "profiles")
         )
 
