@@ -76,3 +76,33 @@ def test_stream_with_restart_equals_batch(spark, telemetry, tmp_folder):
     state = pipelines.stream_profiles(spark, source, state_dir, ckpt, with_events=True)
     assert rows(state.profiles()) == rows(profiles.vehicle_profiles(telemetry))
     assert rows(state.events().drop("_bucket")) == rows(steps.driving_event_steps(telemetry))
+
+
+def test_state_records_round_trip_through_the_file_system(spark, tmp_folder):
+    from drivescope.session import list_names, path_exists, read_text, write_text
+
+    folder = os.path.join(tmp_folder, "log")
+    assert list_names(spark, folder) == []
+    assert not path_exists(spark, os.path.join(folder, "0.json"))
+    write_text(spark, os.path.join(folder, "0.json"), '{"rows": 3}\nsecond line')
+    write_text(spark, os.path.join(folder, "0.json"), '{"rows": 4}\nsecond line')
+    assert path_exists(spark, os.path.join(folder, "0.json"))
+    assert read_text(spark, os.path.join(folder, "0.json")) == '{"rows": 4}\nsecond line'
+    assert [n for n in list_names(spark, folder) if n.endswith(".json")] == ["0.json"]
+
+
+def test_committed_batches_are_skipped(spark, tmp_folder):
+    rows_df = spark.createDataFrame(
+        [
+            (1, 1, 1, 1_000, 10.0, 5.0, 1.0, dt.datetime(2024, 1, 1)),
+            (2, 1, 1, 2_000, 20.0, 5.0, 1.0, dt.datetime(2024, 1, 1)),
+        ],
+        "sample_id bigint, vehicle_id bigint, trip_id bigint, ts_ms bigint, speed_kmh double, "
+        "out_temp_c double, maf_gps double, received_at timestamp",
+    )
+    state = ProfileState(spark, os.path.join(tmp_folder, "state"))
+    assert state.apply(rows_df, 0) is True
+    assert state.committed() == [0]
+    assert state.apply(rows_df, 0) is False
+    (profile,) = state.profiles().collect()
+    assert (profile["vehicle_id"], profile["total_trips"], profile["avg_speed_kmh"]) == (1, 1, 20.0)
