@@ -16,6 +16,12 @@ bucket).  A bucket holds at most one bucket-length of one group's samples, so
 tasks stay bounded by the sensors' sampling rate, not by the size of the group.
 The carry rows come from a partial aggregation and a window over one row per
 bucket, both small.
+
+The same aggregation counts each bucket.  A bucket with more samples than one
+task should sort (many samples in ten minutes of one group) is split again,
+one window per exact timestamp, with the last sample of each timestamp carried
+into the next.  The list of such buckets is broadcast; it cannot exceed the row
+count divided by the split threshold.
 """
 
 from __future__ import annotations
@@ -27,7 +33,7 @@ from pyspark.sql import functions as F
 
 from drivescope.functions import kinematics as K
 from drivescope.functions.numeric import nan_to_null
-from drivescope.schemas import ACCEL_THRESHOLD_MPS2, DEFAULT_BUCKET_MS, MAX_GAP_S, TELEMETRY_COLUMNS
+from drivescope.schemas import ACCEL_THRESHOLD_MPS2, DEFAULT_BUCKET_MS, HOT_BUCKET_ROWS, MAX_GAP_S, TELEMETRY_COLUMNS
 
 KEYS = ["vehicle_id", "trip_id"]
 # Tie-breakers for samples of one trip that share a timestamp.  A sample
@@ -62,10 +68,24 @@ def time_bucket(bucket_ms: int, ts: str = "ts_ms"):
     return F.expr(f"({ts} - pmod({ts}, {int(bucket_ms)})) div {int(bucket_ms)}")
 
 
+def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+    """Join on ``cols`` with NULL equal to NULL (trip and vehicle keys may be missing)."""
+    cond = None
+    for c in cols:
+        e = F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
+        cond = e if cond is None else cond & e
+    others = [F.col(f"_r.{c}") for c in right.columns if c not in cols]
+    joined = left.alias("_l").join(right.alias("_r"), cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined.select("_l.*")
+    return joined.select("_l.*", *others)
+
+
 def previous_sample(
     samples: DataFrame,
     order: Sequence[str] = SAMPLE_ORDER,
     bucket_ms: int | None = DEFAULT_BUCKET_MS,
+    hot_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
     """Add prev_ts_ms and prev_speed_kmh: the sample just before in its (vehicle, trip).
 
@@ -73,6 +93,11 @@ def previous_sample(
     keys form a group of their own.  The first sample of a group gets NULLs.
     ``samples`` must already be complete (see complete_samples).  With
     ``bucket_ms=None`` a plain window per (vehicle, trip) is used.
+
+    A bucket with more than ``hot_rows`` samples is split further, one window
+    per exact timestamp, with the last sample of each timestamp carried into
+    the next one.  A bucket spans at most ``bucket_ms`` distinct timestamps, so
+    that carry window stays bounded too.
     """
     order = [c for c in order if c in samples.columns]
     if bucket_ms is None:
@@ -81,37 +106,57 @@ def previous_sample(
             {"prev_ts_ms": F.lag("ts_ms").over(w), "prev_speed_kmh": F.lag("speed_kmh").over(w)}
         )
 
-    body = samples.withColumns({"_bucket": time_bucket(bucket_ms), "_carry": F.lit(False)})
-
-    # Last sample of each bucket, moved to the next non-empty bucket of its group.
-    last = body.groupBy(*KEYS, "_bucket").agg(
-        F.max(
-            F.struct(
-                F.col("ts_ms").alias("t"),
-                *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                F.col("speed_kmh").alias("v"),
-            )
-        ).alias("_last")
+    unit = [*KEYS, "_bucket"]
+    body = samples.withColumn("_bucket", time_bucket(bucket_ms))
+    last_sample = F.struct(
+        F.col("ts_ms").alias("t"),
+        *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+        F.col("speed_kmh").alias("v"),
     )
+
+    # Last sample and size of each bucket; the last sample moves to the next
+    # non-empty bucket of its group.
+    stats = body.groupBy(*unit).agg(F.max(last_sample).alias("_last"), F.count(F.lit(1)).alias("_n"))
     nxt = Window.partitionBy(*KEYS).orderBy("_bucket")
-    carry = (
-        last.withColumn("_bucket", F.lead("_bucket").over(nxt))
-        .where(F.col("_bucket").isNotNull())
-        .select(
-            *[F.col(k) for k in KEYS],
-            "_bucket",
-            F.col("_last.t").alias("ts_ms"),
-            *[F.col(f"_last.o{i}").alias(c) for i, c in enumerate(order) if c != "speed_kmh"],
-            F.col("_last.v").alias("speed_kmh"),
-            F.lit(True).alias("_carry"),
-        )
+    carried = stats.select(*KEYS, F.lead("_bucket").over(nxt).alias("_bucket"), "_last").where(
+        F.col("_bucket").isNotNull()
+    )
+    # Buckets too large for one window task.  There are at most
+    # rows / hot_rows of them, three keys each, so the broadcast stays small.
+    hot = F.broadcast(stats.where(F.col("_n") > F.lit(int(hot_rows))).select(*unit, F.lit(True).alias("_hot")))
+
+    body = _join_on(body, hot, unit, "left").withColumns(
+        {"_sub": F.when(F.col("_hot"), F.col("ts_ms")), "_carry": F.lit(False)}
+    ).drop("_hot")
+
+    # Inside a hot bucket: last sample per timestamp, shifted to the next
+    # timestamp; the first timestamp takes the carry from the previous bucket.
+    hot_samples = _join_on(samples.withColumn("_bucket", time_bucket(bucket_ms)), hot, unit, "left_semi")
+    per_ts = hot_samples.groupBy(*unit, F.col("ts_ms").alias("_sub")).agg(F.max(last_sample).alias("_last"))
+    entry = _join_on(carried, hot, unit, "left_semi").withColumn("_sub", F.lit(None).cast("bigint"))
+    within = Window.partitionBy(*unit).orderBy(F.col("_sub").asc_nulls_first())
+    hot_carry = (
+        per_ts.unionByName(entry)
+        .withColumn("_last", F.lag("_last").over(within))
+        .where(F.col("_sub").isNotNull() & F.col("_last").isNotNull())
+    )
+    cold_carry = _join_on(carried, hot, unit, "left_anti").withColumn("_sub", F.lit(None).cast("bigint"))
+
+    carry = cold_carry.unionByName(hot_carry).select(
+        *[F.col(k) for k in KEYS],
+        "_bucket",
+        "_sub",
+        F.col("_last.t").alias("ts_ms"),
+        *[F.col(f"_last.o{i}").alias(c) for i, c in enumerate(order) if c != "speed_kmh"],
+        F.col("_last.v").alias("speed_kmh"),
+        F.lit(True).alias("_carry"),
     )
     both = body.unionByName(carry, allowMissingColumns=True)
-    w = Window.partitionBy(*KEYS, "_bucket").orderBy("ts_ms", *order)
+    w = Window.partitionBy(*unit, "_sub").orderBy("ts_ms", *order)
     return (
         both.withColumns({"prev_ts_ms": F.lag("ts_ms").over(w), "prev_speed_kmh": F.lag("speed_kmh").over(w)})
         .where(~F.col("_carry"))
-        .drop("_carry", "_bucket")
+        .drop("_carry", "_bucket", "_sub")
     )
 
 

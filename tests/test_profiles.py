@@ -129,3 +129,33 @@ def test_order_partitioning_and_buckets_change_nothing(spark, data, shift):
     df = telemetry(spark, moved).repartition(3)
     assert rows(profiles.vehicle_profiles(df, bucket_ms=5000)) == plain
     assert rows(profiles.vehicle_profiles(df, bucket_ms=3_600_000)) == plain
+
+
+def _pairs(df):
+    return rows(df.select("sample_id", "vehicle_id", "trip_id", "ts_ms", "speed_kmh", "prev_ts_ms", "prev_speed_kmh"))
+
+
+@settings(max_examples=8, deadline=None)
+@given(samples, st.integers(0, 3))
+def test_split_of_large_buckets_pairs_like_the_plain_window(spark, data, hot_rows):
+    """Buckets split by timestamp (every bucket over ``hot_rows`` samples) pair
+    each sample with the same predecessor as one window per trip; many samples
+    share a timestamp here, and some rows are exact copies."""
+    base = [
+        (i, v, t, ts * 250 // 4 * 4, None if s is None else float(s), 1.0, 1.0)
+        for i, (v, t, ts, s) in enumerate(data)
+    ]
+    base += base[: len(base) // 3]
+    samples_df = steps.complete_samples(telemetry(spark, base)).repartition(3)
+    plain = _pairs(steps.previous_sample(samples_df, bucket_ms=None))
+    assert _pairs(steps.previous_sample(samples_df, bucket_ms=5000, hot_rows=hot_rows)) == plain
+    assert _pairs(steps.previous_sample(samples_df, bucket_ms=3_600_000, hot_rows=hot_rows)) == plain
+
+
+def test_split_of_large_buckets_on_odd_rows(spark, odd):
+    tel = spark.read.parquet(f"{odd}/telemetry.parquet")
+    samples_df = steps.complete_samples(tel, keep=steps.SAMPLE_ORDER)
+    plain = _pairs(steps.previous_sample(samples_df, bucket_ms=None))
+    assert _pairs(steps.previous_sample(samples_df, hot_rows=0)) == plain
+    assert _pairs(steps.previous_sample(samples_df, hot_rows=5)) == plain
+    assert _pairs(steps.previous_sample(samples_df)) == plain
