@@ -35,7 +35,7 @@ def targets(sources: DataFrame, weights: Sequence[float], share: float, most: fl
     full = F.lit(float(most)) * F.col("source_size")
     above = Window.orderBy(full / F.col("weight"), "source_no").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
-    before = lambda c: F.coalesce(F.sum(c).over(above), F.lit(0.0))
+    before = lambda c: F.coalesce(F.sum(c).over(above), F.lit(0.0))
     level = (F.lit(float(share)) * F.sum("source_size").over(everything) - before(full)) / (
         F.sum("weight").over(everything) - before(F.col("weight"))
     )
@@ -79,7 +79,7 @@ def _settle(size: list[int], part: list[float], draw: list[float], last: bool) -
             part[j] = float(round(part[j]))
             held = held if held != j else -1
     if last and held >= 0:
-        part[held] = float(draw[held] < part[held])
+        part[held] = float(draw[held] * 65536 % 1 < part[held])  # digits that no step above has used
     return part
 
 
