@@ -149,19 +149,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     sets = sketches.where("doc_id is not null and same is not null")
     classes = stored(sets.groupBy("same").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "classes")
-    firsts = (
-        sets.join(classes.select("same", F.col("first").alias("doc_id")), ["same", "doc_id"])
-        .dropDuplicates(["doc_id", "same"])
-        .select("doc_id", "same", "n_shingles", F.explode("bands").alias("band"))
-    )
-    leaders = firsts.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    followers = stored(
-        firsts.join(leaders.drop("last"), "band").select("leader", "doc_id", "same", "n_shingles").distinct(), "followers"
-    )
+    firsts = sets.join(classes.select("same", F.col("first").alias("doc_id")), ["same", "doc_id"])
+    bands = firsts.select("doc_id", F.explode("bands").alias("band"))
+    leaders = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
+    followers = bands.join(leaders.drop("last"), "band").select("leader", "doc_id").distinct()
+    weights = firsts.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    followers = stored(followers.join(weights, "doc_id"), "followers")
     dealt = in_block_pairs(followers, "leader", "doc_id", "n_shingles", BLOCK_SHINGLES)
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     links = (
-        texts.join(dealt.select("doc_id", "leader", "block", "left_block", "right_block").distinct(), "doc_id")
+        texts.join(dealt.select("doc_id", "leader", "block", "left_block", "right_block").hint("merge"), "doc_id")
         .repartition("leader", "left_block", "right_block")
         .sortWithinPartitions("leader", "left_block", "right_block")
         .mapInArrow(_compare(shingle_words, percent), "a long, b long")

@@ -5,10 +5,20 @@ Every function takes the session and the folder that holds the Parquet tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivescope.llm import minhash_dedup, packing, source_mix, substring_dedup
+from drivescope.llm import (
+    language_id,
+    minhash_dedup,
+    packing,
+    quality,
+    source_mix,
+    substring_dedup,
+    toxicity,
+    vector_dedup,
+    vector_search,
+)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -36,3 +46,37 @@ def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per piece of a document: the training sequence that holds it, and where."""
     return packing.pack_sequences(table(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its language, learned from two thirds of the documents."""
+    held_out = _fold(3) == 1
+    found = language_id.identify(table(spark, sf_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "clear")
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, learned from three quarters of the labels."""
+    held_out = _fold(4) == 2
+    found = toxicity.score_toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its quality from text and metadata, and whether it is good enough to keep."""
+    return quality.score_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector: how many of its label it is linked to at a cosine of 0.98, and its group."""
+    return vector_dedup.near_duplicate_vectors(table(spark, sf_dir, "embeddings"), least=0.98)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    return vector_search.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def _fold(n: int) -> Column:
+    """Which of ``n`` parts a document belongs to; a null id belongs to part 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n, F.lit(0))

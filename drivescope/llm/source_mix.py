@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivescope.llm import words as W
-from drivescope.llm.tables import groups, stored
+from drivescope.llm.tables import groups, once_each, stored
 
 WEIGHTS = (3.0, 1.0, 2.0)
 LEAF_DOCS = 4096
@@ -146,9 +146,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 
 
 def take_mix(docs: DataFrame, **settings) -> DataFrame:
-    """The documents of the mix, each row as often as ``mix_sources`` says."""
+    """The documents of the mix, each row as often as ``mix_sources`` says.
+
+    Rows with the same id, text and source count as one, taken as often as all of them.
+    """
     copies = mix_sources(docs, **settings).groupBy("doc_id", "text_key", "source").agg(F.sum("copies").cast("int").alias("copies"))
     chosen = copies.where("copies > 0").select(F.struct("doc_id", "text_key", "source").alias("chosen"), "copies")
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key"), "source")
-    once = docs.select(key.alias("chosen"), F.struct(*docs.columns).alias("row")).dropDuplicates(["chosen"])
+    once = once_each(docs.select(key.alias("chosen"), F.struct(*docs.columns).alias("row")), ["chosen"])
     return once.join(chosen, "chosen").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from drivescope.llm import words as W
 from drivescope.llm.tables import stored
 
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LENGTH = 50
 SEED_WORDS = 12
 
@@ -79,21 +81,30 @@ def _windows(length: int):
     return run
 
 
-def _cut(length: int):
+def _rest(text: bytes, keep: list[int]) -> bytes:
+    """The kept words with the spaces that follow them."""
+    starts = [m.start() for m in _WORD.finditer(text)] + [len(text)]
+    return b"".join(text[starts[i] : starts[i + 1]] for i in keep)
+
+
+def _cut(length: int, own_spacing: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, kept = [], [], []
             for text, runs in zip(W.texts(batch), batch.column("runs").to_pylist()):
                 words = (text or b"").split()
                 total.append(len(words))
+                whole = text or b""
                 if runs:
                     edge = np.zeros(len(words) + 1, np.int64)
                     first = np.array([r["first"] for r in runs])
                     np.add.at(edge, first, 1)
                     np.add.at(edge, first + np.array([r["windows"] for r in runs]) + length - 1, -1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0).tolist()]
+                    keep = np.flatnonzero(np.cumsum(edge[:-1]) == 0).tolist()
+                    whole = _rest(whole, keep) if own_spacing else whole
+                    words = [words[i] for i in keep]
                 removed.append(total[-1] - len(words))
-                kept.append(b" ".join(words))
+                kept.append(whole if own_spacing else b" ".join(words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string()), batch.column("carried")],
                 names=["doc_id", "n_words", "n_removed", "kept_text", "carried"],
@@ -102,15 +113,15 @@ def _cut(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = (), own_spacing: bool = False) -> DataFrame:
     """Remove every word of a passage of ``length`` or more words that an earlier document has.
 
     Documents are ordered by ``doc_id``.  A word goes if one of the windows of
     ``length`` words over it also occurs in a document with a smaller id; windows
     are judged on the texts as they came in.  Repeats within one document stay.
 
-    Returns ``doc_id, n_words, n_removed, kept_text`` (words joined by one space) for
-    each row, and ``carried``, a struct of the ``carry`` columns.  Other columns are
+    Returns ``doc_id, n_words, n_removed, kept_text`` (words joined by one space, or with
+    the text's ``own_spacing``) for each row, and ``carried``, a struct of the ``carry`` columns.  Other columns are
     not read, whatever their names.  A null or empty text gives no words and an empty
     text.  A row without ``doc_id`` has no place in the order: it keeps all words and
     takes none from others.  Rows with the same ``doc_id`` don't take from each other.
@@ -159,4 +170,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
     out = f"doc_id long, n_words long, n_removed long, kept_text string, carried {docs.schema['carried'].dataType.simpleString()}"
     none = docs.where("doc_id is null").withColumn("runs", F.lit(None).cast("array<struct<first:int,windows:int>>"))
     with_runs = text.join(covered, ["doc_id", "text_key"], "left").select("doc_id", "text", "carried", "runs")
-    return with_runs.union(none.select("doc_id", "text", "carried", "runs")).mapInArrow(_cut(length), out)
+    return with_runs.union(none.select("doc_id", "text", "carried", "runs")).mapInArrow(_cut(length, own_spacing), out)

@@ -23,6 +23,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` of the rows, or all if there are fewer: those whose key has a low hash."""
+    share = size / max(1, rows.count())
+    return rows.where(F.pmod(F.xxhash64(F.lit(share < 1), key), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
+
+
+def once_each(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row for each key.  Only rows whose key repeats are shuffled; null keys don't repeat."""
+    repeated = rows.groupBy(key).count().where("count > 1").drop("count")
+    return rows.join(repeated, key, "left_anti").union(rows.join(repeated, key, "left_semi").dropDuplicates(key).select(rows.columns))
+
+
 def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The runs of equal integer keys in a sorted partition, one table each."""
     held: list[pa.RecordBatch] = []
