@@ -111,7 +111,8 @@ def co_train(
 
     A fifth of the labelled rows is kept out for calibration.  In each round either
     view labels up to ``most`` more rows of each class that it is surest of, and after
-    calibration at least ``sure``, for the other; these count half.  Then one more regression, on the
+    calibration at least ``sure``, for the other, in the proportion of the labelled
+    classes; these count half.  A view that is never sure of one class so teaches nothing.  Then one more regression, on the
     rows kept out, puts both views on one scale.  With labels of one class only, that
     class's share is every score.
     """
@@ -119,6 +120,7 @@ def co_train(
     if len(known) < 10 or len(set(label[known[::5]])) < 2 or len(set(np.delete(label[known], np.s_[::5]))) < 2:
         return Views(None, None, None, float(label[known].mean()) if len(known) else 1.0)
     held, own, free = known[::5], np.delete(known, np.s_[::5]), np.flatnonzero(np.isnan(label))
+    odds = label[own].mean() / (1 - label[own].mean())
     views = (text, metadata)
     given = [(np.zeros(0, np.int64), np.zeros(0))] * 2  # what the other view has labelled
     for k in range(rounds + 1):
@@ -135,9 +137,10 @@ def co_train(
             order = np.argsort(p, kind="stable")
             low, high = order[: most * (k + 1)], order[::-1][: most * (k + 1)]
             low, high = low[p[low] <= 1 - sure], high[p[high] >= sure]
+            low, high = low[: round(len(high) / odds)], high[: round(len(low) * odds)]
             given[1 - v] = (free[np.r_[low, high]], np.r_[np.zeros(len(low)), np.ones(len(high))])
     logits = np.column_stack([m.logit(x[held]) for m, x in zip(models, views)])
-    both = Logistic.fit(logits, label[held], np.ones(len(held)))
+    both = Logistic.fit(logits, label[held], np.ones(len(held)), ridge=0.1)
     return Views(models[0], models[1], both, float(label[known].mean()))
 
 
