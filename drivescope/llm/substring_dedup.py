@@ -143,27 +143,26 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
         ),
         "seeds",
     )
-    by_seed = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), (F.min("around") != F.max("around")).alias("mixed")
+    by_surrounding = seeds.groupBy("seed", "around").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    by_seed = by_surrounding.groupBy("seed").agg(
+        F.min("earliest").alias("first_doc"), F.max("latest").alias("last_doc"), (F.count("*") > 1).alias("mixed")
     )
-    shared = stored(seeds.join(by_seed.where("earliest < latest").drop("latest"), "seed"), "shared-seeds")
-    mixed = shared.where("mixed").drop("earliest")
-    by_surrounding = mixed.groupBy("seed", "around").agg(F.min("doc_id").alias("earliest"))
+    useful = by_surrounding.join(by_seed.where("first_doc < last_doc").select("seed", "mixed"), "seed").drop("latest")
     run = ["doc_id", "text_key", "seed", "first", "windows"]
-    mixed = stored(mixed.join(by_surrounding, ["seed", "around"]).select(*run, "earliest"), "mixed-seeds")
+    shared = seeds.join(useful, ["seed", "around"]).where("mixed or doc_id > earliest")
+    shared = stored(shared.select(*run, "earliest"), "shared-seeds")
 
     text = keyed.select("doc_id", "text_key", "text", "carried")
     runs = F.collect_list(F.struct("seed", "first", "windows")).alias("runs")
     windows = stored(
-        text.join(mixed.where("doc_id = earliest").groupBy("doc_id", "text_key").agg(runs), ["doc_id", "text_key"])
+        text.join(shared.where("doc_id = earliest").groupBy("doc_id", "text_key").agg(runs), ["doc_id", "text_key"])
         .select("doc_id", "text_key", "text", "runs")
         .mapInArrow(_windows(length), f"{key}, seed long, window long, first int"),
         "windows",
     )
     by_window = windows.groupBy("seed", "window").agg(F.min("doc_id").alias("earliest"))
     covered = (
-        shared.where("not mixed and doc_id > earliest").select(run)
-        .union(mixed.where("doc_id > earliest").select(run))
+        shared.where("doc_id > earliest").select(run)
         .union(windows.join(by_window, ["seed", "window"]).where("doc_id > earliest").select("doc_id", "text_key", "seed", "first", F.lit(1).alias("windows")))
     )
     covered = covered.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
