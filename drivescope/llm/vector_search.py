@@ -13,6 +13,7 @@ from drivescope.llm import rotation_codes as R
 from drivescope.llm.tables import groups, stored
 
 QUERY_BLOCK, VECTOR_BLOCK = 1024, 16384
+QUERIES_AT_ONCE = 64
 SPREADS = 4.0
 
 
@@ -29,7 +30,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _scan(wanted: int):
-    """For each query of a comparison, the vectors that may be among its nearest ``wanted``."""
+    """For each query of a comparison, its nearest ``wanted`` vectors there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, ["dims", "query_block", "vector_block"]):
@@ -39,33 +40,25 @@ def _scan(wanted: int):
                 continue
             codes = np.frombuffer(b"".join(vectors.column("code").to_pylist()), np.uint8).reshape(vectors.num_rows, -1)
             q_id, v_id = queries.column("first").to_numpy(), vectors.column("first").to_numpy()
-            for k in range(0, len(q_id), 128):
-                rotated = R.rotate(R.unit(R.matrix(queries.slice(k, 128))))
-                cosine, spread = R.estimate(rotated, codes, vectors.column("factor").to_numpy())
+            units = R.unit(R.matrix(vectors))
+            for k in range(0, len(q_id), QUERIES_AT_ONCE):
+                asked = R.unit(R.matrix(queries.slice(k, QUERIES_AT_ONCE)))
+                cosine, spread = R.estimate(R.rotate(asked), codes, vectors.column("factor").to_numpy())
                 error = SPREADS * spread * np.sqrt(np.clip(1 - cosine**2, 0.01, 1))
                 low, high = cosine - error, cosine + error
                 least = np.partition(low, -wanted, axis=1)[:, -wanted] if len(v_id) > wanted else np.full(len(low), -np.inf)
                 q, v = np.nonzero(high >= least[:, None])
+                score = np.einsum("ij,ij->i", asked[q], units[v])
+                order = np.lexsort((v_id[v], -score, q))
+                q, v, score = q[order], v[order], score[order]
+                best = np.arange(len(q)) - np.searchsorted(q, q) < wanted
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(q_id[k + q]), pa.array(v_id[v]), pa.array(low[q, v].astype(np.float64)), pa.array(high[q, v].astype(np.float64))],
-                    names=["query", "vector", "low", "high"],
+                    [pa.array(q_id[k + q[best]]), pa.array(v_id[v[best]]), pa.array(score[best])], names=["query", "vector", "score"]
                 )
 
     return run
 
 
-def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        dims, score = batch.column("dims").to_numpy(), np.zeros(batch.num_rows)
-        for d in np.unique(dims):
-            at = np.flatnonzero(dims == d)
-            pairs = pa.table(batch.take(pa.array(at)))
-            score[at] = (R.unit(R.matrix(pairs, "query_vector")) * R.unit(R.matrix(pairs))).sum(axis=1)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("query"), batch.column("vector"), pa.array(score)], names=["query", "vector", "score"]
-        )
-
-
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` nearest other rows of each query by cosine: ``query_id, rank, vec_id, score``.
 
@@ -76,9 +69,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     no part.  Vectors are compared with those of the same length.  Equal rows count once.
 
     Equal vectors are searched for, and found, once, however many rows have them.
-    Blocks of queries meet blocks of one-bit codes; a vector goes on if its upper error
-    bound reaches the k-th best lower bound, first within its block, then over all.
-    Only these are compared in full.  At four spreads a bound fails once in 30,000
+    Blocks of queries meet blocks of vectors.  There the one-bit codes give every
+    cosine an estimate and error bounds, and only vectors whose upper bound reaches the
+    k-th best lower bound are compared in full.  At four spreads a bound fails once in 30,000
     estimates.  Every code is scanned for every query, so no index has to be fitted.
     """
     wanted = k + 1  # a query finds itself
@@ -106,7 +99,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     each = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     none = F.lit(None)
     scanned = distinct.select(
-        "dims", F.lit(False).alias("is_query"), "first", none.cast("array<double>").alias("embedding"), "code", "factor",
+        "dims", F.lit(False).alias("is_query"), "first", "embedding", "code", "factor",
         own(vector_blocks).alias("vector_block"), each(query_blocks).alias("query_block"),
     )
     asking = distinct.where("asked").select(
@@ -114,20 +107,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         each(vector_blocks).alias("vector_block"), own(query_blocks).alias("query_block"),
     )
     blocks = ["dims", "query_block", "vector_block"]
-    found = (
+    scored = (
         scanned.unionByName(asking)
         .repartition(*blocks)
         .sortWithinPartitions(*blocks)
-        .mapInArrow(_scan(wanted), "query long, vector long, low double, high double")
-    )
-    by_low = Window.partitionBy("query").orderBy(F.desc("low"))
-    everything = by_low.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    found = found.withColumn("least", F.nth_value("low", wanted).over(everything)).where("least is null or high >= least")
-    scored = (
-        found.select("query", "vector")
-        .join(distinct.select(F.col("first").alias("vector"), "embedding", "dims"), "vector")
-        .join(distinct.where("asked").select(F.col("first").alias("query"), F.col("embedding").alias("query_vector")), "query")
-        .mapInArrow(_exact, "query long, vector long, score double")
+        .mapInArrow(_scan(wanted), "query long, vector long, score double")
     )
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vector")
     scored = scored.withColumn("n", F.row_number().over(best)).where(F.col("n") <= wanted).drop("n")
