@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivescope.operators.stored import training_set
@@ -77,8 +77,9 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    reader = PipelineModel.read()
+    return (reader.session(spark) if spark else reader).load(path)
 
 
 def score(model: PipelineModel, rows: DataFrame, fill: bool = False) -> DataFrame:
@@ -146,9 +147,12 @@ def fitted_model(profiles: DataFrame, **params) -> PipelineModel:
 
     Several jobs of one application score with the model of the same profiles;
     the fit (one Spark job per tree level) is the slow part, so the fitted model
-    is kept per training-plan hash and parameters, like a loader cache.
+    is kept by the content of the training rows and the parameters, so new rows at
+    an old path give a new model.
     """
-    key = (profiles.semanticHash(), tuple(sorted(params.items())))
+    row = F.xxhash64(*[F.col(c) for c in sorted(profiles.columns)])
+    content = profiles.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(20,0)")), F.bit_xor(row)).first()
+    key = (tuple(content), tuple(sorted(params.items())))
     if key not in _FITTED:
         _FITTED[key] = train_energy_model(profiles, **params)
     return _FITTED[key]

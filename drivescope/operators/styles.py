@@ -102,7 +102,7 @@ def lloyd(
         if moved <= tol:
             return new
         centers = new
-    return centers
+    raise RuntimeError(f"k-means still moves by {moved:g} after {max_iter} iterations; raise max_iter or tol")
 
 
 def clustering_cost(points: DataFrame, features: Sequence[str], centers) -> float:

@@ -127,20 +127,20 @@ def approx_vehicle_trip_counts(spark: SparkSession, tables: str) -> DataFrame:
 def fresh_profile_table(spark: SparkSession, tables: str) -> tuple[str, DataFrame]:
     """Profile the telemetry and store the profiles; returns (location, table)."""
     out = new_location(spark, "profiles")
-    profile_store.write_profiles(profiles.vehicle_profiles(telemetry(spark, tables)), out)
+    profile_store.write_profiles(profiles.vehicle_profiles(telemetry(spark, tables)), out, files=None)
     return out, profile_store.read_profiles(spark, out)
 
 
 def profile_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merge fresh profiles into a copy of the stored table, written in its place."""
     table = new_location(spark, "profile-table")
-    profile_store.write_profiles(stored_profiles(spark, tables), table)
+    profile_store.write_profiles(stored_profiles(spark, tables), table, files=None)
     _, fresh = fresh_profile_table(spark, tables)
     merged = stored.upsert_profiles(profile_store.read_profiles(spark, table), fresh)
     staging = new_location(spark, "profile-table-staging")
     merged.write.mode("overwrite").parquet(staging)
     merged = spark.read.parquet(staging)
-    profile_store.write_profiles(merged.drop("source"), table)
+    profile_store.write_profiles(merged.drop("source"), table, files=None)
     return merged
 
 
@@ -297,7 +297,7 @@ def energy_model_training_job(spark: SparkSession, tables: str) -> DataFrame:
 def model_store_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     sp = stored_profiles(spark, tables)
     before = energy_model.fitted_model(sp)
-    after = energy_model.load_model(saved_energy_model(spark, tables))
+    after = energy_model.load_model(saved_energy_model(spark, tables), spark.newSession())
     rows = stored.training_set(sp)
     a = energy_model.score(before, rows).withColumnRenamed("predicted_energy", "score_before")
     b = energy_model.score(after, a).withColumnRenamed("predicted_energy", "score_after")

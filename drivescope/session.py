@@ -8,10 +8,11 @@ session, as in tests) is a private folder created and set.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -19,6 +20,8 @@ def shared_dir(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         path = conf
+    elif not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         path = tempfile.mkdtemp(prefix="drivescope-")
         spark.conf.set("spark.checkpoint.dir", path)
@@ -78,9 +81,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a DataFrame in the shared checkpoint folder (survives lost executors)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -28,6 +28,7 @@ from drivescope.schemas import CSV_FIELDS, CSV_SCAN_SCHEMA, CSV_STANDARD_HEADER
 BOM = "\ufeff"  # byte-order mark
 CSV_SUFFIX = ".csv"
 REQUIRED = [h for h, _, _ in CSV_FIELDS]
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Quoted sections, removed before counting field separators.
 QUOTED = r'"[^"]*"'
 # A comma followed by an even number of double quotes up to the end of the line
@@ -70,7 +71,8 @@ def lines_of_text(text: DataFrame, root_path: str) -> DataFrame:
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     numbered = raw.join(splits, ["_path", "_block"])
     return numbered.select(
-        F.substring_index(F.col("_path"), root_path, -1).alias("file_name"),
+        # Paths come as URIs; a plus sign stands for itself there.
+        F.url_decode(F.replace(F.substring_index(F.col("_path"), root_path, -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1).cast("int").alias("line_no"),
         "line",
     )
@@ -92,8 +94,13 @@ def read_upload_lines(spark: SparkSession, folder: str, csv_only: bool = True) -
 
 
 def _strip_line(c: Column) -> Column:
-    """Drop one trailing carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    """Drop one trailing carriage return, and close a quote that is still open.
+
+    A line cut short inside a quoted note so keeps the fields before it.
+    """
+    line = F.regexp_replace(c, "\r$", "")
+    open_quote = F.regexp_count(line, F.lit('"')) % 2 == 1
+    return F.when(open_quote, F.concat(line, F.lit('"'))).otherwise(line)
 
 
 def _field_count(c: Column) -> Column:
@@ -119,7 +126,9 @@ def _bigint(c: Column) -> Column:
 
 
 def _double(c: Column) -> Column:
-    return nan_to_null(c.try_cast("double"))
+    """Decimal numbers; anything else, such as '12.5d' or 'Infinity', is NULL."""
+    value = F.when(F.trim(c).rlike(DECIMAL), c.try_cast("double"))
+    return F.when(F.abs(nan_to_null(value)) < float("inf"), value)
 
 
 def parse_telemetry_lines(lines: DataFrame) -> DataFrame:

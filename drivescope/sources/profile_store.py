@@ -22,17 +22,3 @@ def write_profiles(profiles: DataFrame, path: str, files: int | None = 1) -> Non
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROFILE_SCHEMA).parquet(path)
-
-
-def replace_table(df: DataFrame, path: str, staging: str, files: int | None = 1) -> DataFrame:
-    """Write ``df`` over ``path`` even when ``df`` reads from ``path`` itself.
-
-    The result is staged in a separate location first, then copied over the
-    table, so a failure part-way never leaves the table half written.
-    """
-    staged = df.repartition(files) if files else df
-    staged.write.mode("overwrite").parquet(staging)
-    spark = df.sparkSession
-    final = spark.read.parquet(staging)
-    (final.repartition(files) if files else final).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

@@ -21,6 +21,10 @@ from drivescope.sources import csv_telemetry
 from drivescope.streaming.profile_state import ProfileState
 
 
+#: The file source forgets, and then skips, files older than this against the newest one.
+MAX_FILE_AGE = "36500d"
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -30,11 +34,12 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return query
 
 
-def telemetry_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
+def telemetry_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Telemetry Parquet files landing in ``folder``, a few files per micro-batch."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
@@ -52,7 +57,7 @@ def stream_profiles(
     """Keep vehicle profiles (and optionally the event log) current from a stream
     of telemetry rows; late rows revise the profiles they touch."""
     state = ProfileState(spark, state_dir, order, with_events=with_events)
-    _run(source, lambda df, batch_id: state.apply(df, batch_id), checkpoint, available_now)
+    _run(source, lambda df, batch_id: state.apply(df, batch_id, checkpoint), checkpoint, available_now)
     return state
 
 
@@ -62,13 +67,14 @@ def stream_driving_events(spark: SparkSession, source: DataFrame, state_dir: str
     return state.events().drop("_bucket")
 
 
-def csv_upload_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
+def csv_upload_stream(spark: SparkSession, folder: str, files_per_batch: int = 8, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Lines of '.csv' files landing anywhere under ``folder`` (with file metadata)."""
     return (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", f"*{csv_telemetry.CSV_SUFFIX}")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age)
         .option("lineSep", "\n")
         .load(folder)
         .select("value", "_metadata")
@@ -99,7 +105,7 @@ def stream_csv_profiles(spark: SparkSession, folder: str, state_dir: str, checkp
     state = ProfileState(spark, state_dir, READING_ORDER)
 
     def handle(batch: DataFrame, batch_id: int):
-        state.apply(_parsed_batch(spark, folder, batch), batch_id)
+        state.apply(_parsed_batch(spark, folder, batch), batch_id, checkpoint)
 
     _run(csv_upload_stream(spark, folder), handle, checkpoint)
     return state.profiles()
@@ -126,10 +132,11 @@ def score_scenario_stream(
     return spark.read.parquet(table).drop("batch")
 
 
-def scenario_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
+def scenario_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )

@@ -21,9 +21,9 @@ State layout under ``state_dir``:
 * ``units/_day=<d>/`` and ``events/_day=<d>/`` live tables, partitioned by day of
   bucket; a batch rewrites only the days it touches,
 * ``work/batch=<id>/`` what the batch staged (new day partitions, profiles),
-* ``log/<id>.json`` the commit record of each batch (rows consumed, received_at
-  range), written last.  A batch whose record exists is skipped, so rerunning
-  it, or replaying it after a restart, changes nothing.
+* ``log/<id>@<name>.json`` the commit record of each batch (rows consumed,
+  received_at range), written last.  Stream batches are named by their source and
+  number; a name that has a record is skipped, so replays change nothing.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,7 +91,16 @@ class ProfileState:
 
     def committed(self) -> list[int]:
         names = list_names(self.spark, self._path("log"))
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json"))
+        return sorted(int(n.split("@")[0]) for n in names if n.endswith(".json"))
+
+    def _names(self) -> set[str]:
+        return {n.split("@")[1][:-5] for n in list_names(self.spark, self._path("log")) if n.endswith(".json")}
+
+    def consumed_to(self) -> str | None:
+        """The latest received_at that a committed batch of rows had, as text."""
+        found = [n for n in list_names(self.spark, self._path("log")) if n.endswith(".json")]
+        records = (json.loads(read_text(self.spark, self._path("log", n))) for n in found)
+        return max((r["received_to"] for r in records if r.get("received_to")), default=None)
 
     def _latest(self) -> int | None:
         done = self.committed()
@@ -150,43 +160,53 @@ class ProfileState:
 
     # ------------------------------------------------------------ refresh
 
-    def apply(self, rows: DataFrame, batch_id: int) -> bool:
+    def apply(self, rows: DataFrame, batch_id: int | None = None, source: str = "") -> bool:
         """Fold one batch of telemetry rows into the state; False if it already ran.
 
-        The batch stages the new content of every day partition it changes,
-        marks the stage complete, publishes the staged days into the live unit
-        and event tables, and finally writes its commit record.  A batch that
-        stopped after staging publishes the same stage again when replayed.
+        A stream's batches are known by ``source``, such as its checkpoint folder, and
+        their number there; a batch without a number is always new.  It stages the new
+        content of every day partition it changes, marks the stage complete, publishes
+        the staged days into the live unit and event tables, and finally writes its
+        commit record.  A batch that stopped after staging is finished by the next call.
         """
-        if batch_id in self.committed():
-            return False
-        prev = self._latest()
-        if prev is not None and batch_id < prev:
+        self.finish()
+        done = self.committed()
+        number = done[-1] + 1 if done else 0
+        name = f"{md5(source.encode()).hexdigest()[:12]}-{batch_id}" if batch_id is not None else f"batch-{number}"
+        if name in self._names():
             return False
-        staged_mark = self._path("work", f"batch={batch_id}", "_STAGED")
-        if not path_exists(self.spark, staged_mark):
-            consumed = self._stage(rows, batch_id)
-            write_text(self.spark, staged_mark, json.dumps({"rows": consumed}))
-        consumed = json.loads(read_text(self.spark, staged_mark))["rows"]
-        self._publish(batch_id, "units", self._unit_schema())
-        if self.with_events:
-            self._publish(batch_id, "events", self._event_schema())
-
-        record = {"batch": batch_id, "rows": int(consumed)}
+        record = {"batch": number, "name": name, "rows": F.count(F.lit(1))}
         if "received_at" in rows.columns:
-            span = rows.agg(F.min("received_at").alias("a"), F.max("received_at").alias("b")).first()
-            record["received_from"] = str(span["a"])
-            record["received_to"] = str(span["b"])
-        write_text(self.spark, self._path("log", f"{batch_id}.json"), json.dumps(record))
+            record["received_from"] = F.min("received_at").cast("string")
+            record["received_to"] = F.max("received_at").cast("string")
+        measured = {k: v.alias(k) for k, v in record.items() if k not in ("batch", "name")}
+        record |= rows.agg(*measured.values()).first().asDict()
+        self._stage(rows, number)
+        write_text(self.spark, self._staged_mark(number), json.dumps(record))
+        self.finish()
         return True
 
-    def _stage(self, rows: DataFrame, batch_id: int) -> int:
+    def _staged_mark(self, number: int) -> str:
+        return self._path("work", f"batch={number}", "_STAGED")
+
+    def finish(self) -> None:
+        """Publish and commit a batch that was staged but not committed, if there is one."""
+        done = self.committed()
+        number = done[-1] + 1 if done else 0
+        if not path_exists(self.spark, self._staged_mark(number)):
+            return
+        record = read_text(self.spark, self._staged_mark(number))
+        self._publish(number, "units", self._unit_schema())
+        if self.with_events:
+            self._publish(number, "events", self._event_schema())
+        write_text(self.spark, self._path("log", f"{number}@{json.loads(record)['name']}.json"), record)
+
+    def _stage(self, rows: DataFrame, batch_id: int) -> None:
         new = complete_samples(rows, self.columns).withColumn("_bucket", time_bucket(self.bucket_ms))
         new = new.withColumn("_day", self._day(F.col("_bucket")))
         schema = new.schema
         new.write.mode("overwrite").partitionBy("_day").parquet(self._path("samples", f"batch={batch_id}"))
         new = self.spark.read.schema(schema).parquet(self._path("samples", f"batch={batch_id}")).drop("_day")
-        consumed = new.agg(F.count(F.lit(1)).alias("n")).first()["n"]
 
         units_live = self._read_live("units", self._unit_schema())
         fresh_units = new.select(*UNIT).distinct().withColumn("_new", F.lit(True))
@@ -206,11 +226,11 @@ class ProfileState:
         # Days whose partitions change; one number per day, so the list is small.
         days = [r[0] for r in affected.select("_day").distinct().collect()]
 
-        # The store is partitioned by day of bucket; the day in the join lets
-        # dynamic partition pruning skip every day without a needed unit.
+        # The store is partitioned by day of bucket; only days with a needed unit are read.
+        needed_days = [r[0] for r in needed.select("_day").distinct().collect()]
         with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
         stored = self.spark.read.schema(with_batch).parquet(self._path("samples")).drop("batch")
-        samples = _semi(stored, needed, [*UNIT, "_day"]).drop("_bucket", "_day")
+        samples = _semi(stored.where(F.col("_day").isin(needed_days)), needed, [*UNIT, "_day"]).drop("_bucket", "_day")
         flagged = flagged_steps(samples, self.order, bucket_ms=self.bucket_ms, complete=True).withColumn(
             "_bucket", time_bucket(self.bucket_ms)
         )
@@ -249,7 +269,6 @@ class ProfileState:
             events_live = self._read_live("events", self._event_schema())
             old = _semi(events_live.where(touched), affected, UNIT, "left_anti")
             self._materialize(old.unionByName(ev), batch_id, "events", self._event_schema())
-        return int(consumed)
 
 
 def incremental_profiles(
@@ -259,19 +278,28 @@ def incremental_profiles(
     cuts: Sequence,
     order: Sequence[str] = SAMPLE_ORDER,
 ) -> DataFrame:
-    """Run one batch per interval of received_at between consecutive ``cuts``
-    (plus everything before the first and from the last cut on) and return the
-    profiles after the last batch.  Batches already recorded are skipped."""
+    """Bring the state up to date with ``telemetry`` and return the profiles.
+
+    One batch runs for each interval of received_at between consecutive ``cuts``, from
+    the last received_at that an earlier refresh has consumed.  Rows of that very
+    time are read again, because more of them may have come since; a sample that
+    comes twice changes no profile.
+    """
     state = ProfileState(spark, state_dir, order)
-    bounds = [None, *cuts, None]
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("received_at") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("received_at") < F.lit(hi))
-        state.apply(telemetry.where(cond), i)
+    state.finish()
+    received = F.col("received_at")
+    kind = telemetry.schema["received_at"].dataType
+    last = state.consumed_to()
+    bounds = [F.lit(c).cast(kind) for c in cuts]
+    if last is not None:
+        start = F.lit(last).cast(kind)
+        later = spark.range(1).select(*[(b > start).alias(str(i)) for i, b in enumerate(bounds)]).first() if bounds else []
+        bounds = [start, *[b for b, after in zip(bounds, later) if after]]
+    else:
+        bounds = [None, *bounds]
+    for lo, hi in zip(bounds, [*bounds[1:], None]):
+        rows = telemetry if lo is None else telemetry.where(received >= lo)
+        state.apply(rows if hi is None else rows.where(received < hi))
     return state.profiles()
 
 

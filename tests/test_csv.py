@@ -125,3 +125,14 @@ def test_audit_sees_byte_order_mark_in_lines(spark):
     assert (row["records"], row["short_records"]) == (2, 1)
     parsed = rows(csv_telemetry.parse_telemetry_lines(lines))
     assert parsed == [("u/a.csv", 2, 7, 1, 0, 10.0, 5.0, 1.0), ("u/a.csv", 3, 7, 1, None, None, None, None)]
+
+
+def test_open_quotes_odd_numbers_and_file_names(spark, tmp_folder):
+    """Lines made up to be cut inside a note, and values that only look like numbers."""
+    head = "VehId,Trip,Timestampms,Vehicle_Speed_km_per_h,OAT_DegC,MAF_g_per_sec,Notes\n"
+    body = '7,1,0,10.5,5,1,"a, b"\n7,1,1,11,5,2,"cut, sho\n7,1,2,12.5d,Infinity,1e999,x\n7,1,3,+.5,-2.,1e1,"'
+    write(tmp_folder, "my trip é+1.csv", head + body)
+    lines = csv_telemetry.read_upload_lines(spark, tmp_folder)
+    got = rows(csv_telemetry.parse_telemetry_lines(lines).select("file_name", "ts_ms", "speed_kmh", "out_temp_c", "maf_gps"))
+    name = "my trip é+1.csv"
+    assert got == [(name, 0, 10.5, 5.0, 1.0), (name, 1, 11.0, 5.0, 2.0), (name, 2, None, None, None), (name, 3, 0.5, -2.0, 10.0)]

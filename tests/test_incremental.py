@@ -62,7 +62,7 @@ def test_stream_with_restart_equals_batch(spark, telemetry, tmp_folder):
     # First run: stop the query after a few micro-batches.
     state = ProfileState(spark, state_dir, with_events=True)
     query = (
-        source.writeStream.foreachBatch(lambda df, i: state.apply(df, i))
+        source.writeStream.foreachBatch(lambda df, i: state.apply(df, i, ckpt))
         .option("checkpointLocation", ckpt)
         .trigger(processingTime="0 seconds")
         .start()
@@ -106,3 +106,35 @@ def test_committed_batches_are_skipped(spark, tmp_folder):
     assert state.apply(rows_df, 0) is False
     (profile,) = state.profiles().collect()
     assert (profile["vehicle_id"], profile["total_trips"], profile["avg_speed_kmh"]) == (1, 1, 20.0)
+
+
+def test_refresh_after_more_rows_arrived(spark, telemetry, tmp_folder):
+    """The second refresh finds rows of the first one's last interval, and of its very last moment."""
+    state = os.path.join(tmp_folder, "state")
+    cuts = [dt.datetime(2026, 3, 5)]
+    last = telemetry.where("received_at < timestamp_ntz '2026-03-10'").agg(F.max("received_at")).first()[0]
+    early = (F.col("received_at") < last) | ((F.col("received_at") == last) & (F.col("sample_id") % 2 == 0))
+    for part in (telemetry.where(early), telemetry):
+        assert rows(incremental_profiles(spark, part, state, cuts)) == rows(profiles.vehicle_profiles(part))
+
+
+def test_new_stream_on_an_old_state(spark, telemetry, tmp_folder):
+    """Batch numbers of another source don't hide its rows."""
+    state = ProfileState(spark, os.path.join(tmp_folder, "state"))
+    half = F.col("sample_id") % 2 == 0
+    assert state.apply(telemetry.where(half), 0, "one") and state.apply(telemetry.where(~half), 0, "two")
+    assert not state.apply(telemetry, 0, "one")
+    assert rows(state.profiles()) == rows(profiles.vehicle_profiles(telemetry))
+
+
+def test_file_with_an_old_modification_time_is_loaded(spark, telemetry, tmp_folder):
+    arrivals, state, ckpt = (os.path.join(tmp_folder, n) for n in ("in", "state", "ckpt"))
+    for name, rest in (("a", 0), ("b", 1)):
+        part = os.path.join(arrivals, name)
+        telemetry.where(F.col("sample_id") % 2 == rest).coalesce(1).write.parquet(part)
+        if rest:
+            for f in os.listdir(part):
+                os.utime(os.path.join(part, f), (time.time() - 30 * 86400,) * 2)
+        source = pipelines.telemetry_stream(spark, arrivals, telemetry.schema)
+        found = pipelines.stream_profiles(spark, source, state, ckpt)
+    assert rows(found.profiles()) == rows(profiles.vehicle_profiles(telemetry))

@@ -88,3 +88,14 @@ def test_training_rows_fill_missing_with_zero(spark):
     assert got[3]["avg_out_temp"] == 0.0 and got[3]["label"] == 120.0
     assert got[4]["label"] == 0.0 and got[4]["rapid_accel_per_trip"] == 0.0
     assert got[None]["label"] == 2.5
+
+
+def test_new_rows_at_an_old_path_give_a_new_model(spark, sf0001, tmp_folder):
+    path = tmp_folder + "/profiles"
+    catalog.stored_profiles(spark, sf0001).write.parquet(path)
+    small = {"max_iter": 1} if "max_iter" in energy_model.train_energy_model.__code__.co_varnames else {}
+    first = energy_model.fitted_model(spark.read.parquet(path), **small)
+    assert energy_model.fitted_model(spark.read.parquet(path), **small) is first
+    changed = catalog.stored_profiles(spark, sf0001).withColumn("total_energy_proxy", F.col("total_energy_proxy") * 2)
+    changed.write.mode("overwrite").parquet(path)
+    assert energy_model.fitted_model(spark.read.parquet(path), **small) is not first
