@@ -90,12 +90,13 @@ def test_training_rows_fill_missing_with_zero(spark):
     assert got[None]["label"] == 2.5
 
 
-def test_new_rows_at_an_old_path_give_a_new_model(spark, sf0001, tmp_folder):
+def test_new_rows_at_an_old_path_give_a_new_model(spark, sf0001, tmp_folder, monkeypatch):
+    monkeypatch.setattr(energy_model, "train_energy_model", lambda profiles: object())
+    monkeypatch.setattr(energy_model, "_FITTED", {})
     path = tmp_folder + "/profiles"
     catalog.stored_profiles(spark, sf0001).write.parquet(path)
-    small = {"max_iter": 1} if "max_iter" in energy_model.train_energy_model.__code__.co_varnames else {}
-    first = energy_model.fitted_model(spark.read.parquet(path), **small)
-    assert energy_model.fitted_model(spark.read.parquet(path), **small) is first
+    first = energy_model.fitted_model(spark.read.parquet(path))
+    assert energy_model.fitted_model(spark.read.parquet(path)) is first
     changed = catalog.stored_profiles(spark, sf0001).withColumn("total_energy_proxy", F.col("total_energy_proxy") * 2)
     changed.write.mode("overwrite").parquet(path)
-    assert energy_model.fitted_model(spark.read.parquet(path), **small) is not first
+    assert energy_model.fitted_model(spark.read.parquet(path)) is not first
