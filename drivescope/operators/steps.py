@@ -7,33 +7,32 @@ sample dropped for its gap still served as the predecessor of the next one.
 
 Predecessor search without hot groups
 -------------------------------------
-A plain window partitioned by (vehicle, trip) puts a whole group in one task.
-One group can be huge: every sample of a vehicle whose trip key is missing, or
-every sample with no vehicle key.  Instead the samples are cut into fixed time
-buckets per group.  Each bucket's last sample is carried into the next non-empty
-bucket of its group as an extra row, and the window runs per (vehicle, trip,
-bucket).  A bucket holds at most one bucket-length of one group's samples, so
-tasks stay bounded by the sensors' sampling rate, not by the size of the group.
-The carry rows come from a partial aggregation and a window over one row per
-bucket, both small.
-
-The same aggregation counts each bucket.  A bucket with more samples than one
-task should sort (many samples in ten minutes of one group) is split again,
-one window per exact timestamp, with the last sample of each timestamp carried
-into the next.  The list of such buckets is broadcast; it cannot exceed the row
-count divided by the split threshold.
+A plain window partitioned by (vehicle, trip) puts a whole group in one task, and
+one group can be huge: every sample of a vehicle whose trip key is missing, or
+every sample with no vehicle key.  Two searches avoid this.
+
+``near_steps`` serves everything that only needs usable steps.  Of the samples that
+share a timestamp only the first can be kept, and only the last precedes the next
+one, so they are first reduced to one row per timestamp.  These rows are cut into
+time buckets.  A row close enough to the end of its bucket to precede a usable step
+in the next one is sent there too.  A task then sorts at most one row per
+millisecond of a bucket, and the telemetry is read once.
+
+``previous_sample`` pairs every sample, however far apart.  It counts exact copies
+first, and carries each bucket's last sample into the next non-empty bucket.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from drivescope.functions import kinematics as K
 from drivescope.functions.numeric import nan_to_null
-from drivescope.schemas import ACCEL_THRESHOLD_MPS2, DEFAULT_BUCKET_MS, HOT_BUCKET_ROWS, MAX_GAP_S, TELEMETRY_COLUMNS
+from drivescope.schemas import ACCEL_THRESHOLD_MPS2, DEFAULT_BUCKET_MS, MAX_GAP_S, TELEMETRY_COLUMNS
 
 KEYS = ["vehicle_id", "trip_id"]
 # Tie-breakers for samples of one trip that share a timestamp.  A sample
@@ -68,24 +67,8 @@ def time_bucket(bucket_ms: int, ts: str = "ts_ms"):
     return F.expr(f"({ts} - pmod({ts}, {int(bucket_ms)})) div {int(bucket_ms)}")
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
-    """Join on ``cols`` with NULL equal to NULL (trip and vehicle keys may be missing)."""
-    cond = None
-    for c in cols:
-        e = F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
-        cond = e if cond is None else cond & e
-    others = [F.col(f"_r.{c}") for c in right.columns if c not in cols]
-    joined = left.alias("_l").join(right.alias("_r"), cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined.select("_l.*")
-    return joined.select("_l.*", *others)
-
-
 def previous_sample(
-    samples: DataFrame,
-    order: Sequence[str] = SAMPLE_ORDER,
-    bucket_ms: int | None = DEFAULT_BUCKET_MS,
-    hot_rows: int = HOT_BUCKET_ROWS,
+    samples: DataFrame, order: Sequence[str] = SAMPLE_ORDER, bucket_ms: int | None = DEFAULT_BUCKET_MS
 ) -> DataFrame:
     """Add prev_ts_ms and prev_speed_kmh: the sample just before in its (vehicle, trip).
 
@@ -93,71 +76,70 @@ def previous_sample(
     keys form a group of their own.  The first sample of a group gets NULLs.
     ``samples`` must already be complete (see complete_samples).  With
     ``bucket_ms=None`` a plain window per (vehicle, trip) is used.
-
-    A bucket with more than ``hot_rows`` samples is split further, one window
-    per exact timestamp, with the last sample of each timestamp carried into
-    the next one.  A bucket spans at most ``bucket_ms`` distinct timestamps, so
-    that carry window stays bounded too.
     """
     order = [c for c in order if c in samples.columns]
     if bucket_ms is None:
-        w = Window.partitionBy(*KEYS).orderBy("ts_ms", *order)
-        return samples.withColumns(
-            {"prev_ts_ms": F.lag("ts_ms").over(w), "prev_speed_kmh": F.lag("speed_kmh").over(w)}
+        return _with_previous(samples, Window.partitionBy(*KEYS).orderBy("ts_ms", *order))
+
+    body = samples.groupBy(*samples.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    body = body.withColumn("_bucket", time_bucket(bucket_ms))
+    readings = ["ts_ms", *order, *[c for c in ("speed_kmh",) if c not in order]]
+    last = body.groupBy(*KEYS, "_bucket").agg(F.max(F.struct(*readings)).alias("_last"))
+    following = F.lead("_bucket").over(Window.partitionBy(*KEYS).orderBy("_bucket"))
+    carried = last.select(*KEYS, following.alias("_bucket"), "_last.*").where("_bucket is not null")
+    in_bucket = Window.partitionBy(*KEYS, "_bucket").orderBy("ts_ms", *order)
+    paired = _with_previous(body.unionByName(carried, allowMissingColumns=True), in_bucket)
+    # A further copy comes right after its twin.
+    first = F.col("_copy") == 1
+    return (
+        paired.where("_copies is not null")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
+        .select(
+            *samples.columns,
+            F.when(first, F.col("prev_ts_ms")).otherwise(F.col("ts_ms")).alias("prev_ts_ms"),
+            F.when(first, F.col("prev_speed_kmh")).otherwise(F.col("speed_kmh")).alias("prev_speed_kmh"),
         )
-
-    unit = [*KEYS, "_bucket"]
-    body = samples.withColumn("_bucket", time_bucket(bucket_ms))
-    last_sample = F.struct(
-        F.col("ts_ms").alias("t"),
-        *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-        F.col("speed_kmh").alias("v"),
     )
 
-    # Last sample and size of each bucket; the last sample moves to the next
-    # non-empty bucket of its group.
-    stats = body.groupBy(*unit).agg(F.max(last_sample).alias("_last"), F.count(F.lit(1)).alias("_n"))
-    nxt = Window.partitionBy(*KEYS).orderBy("_bucket")
-    carried = stats.select(*KEYS, F.lead("_bucket").over(nxt).alias("_bucket"), "_last").where(
-        F.col("_bucket").isNotNull()
-    )
-    # Buckets too large for one window task.  There are at most
-    # rows / hot_rows of them, three keys each, so the broadcast stays small.
-    hot = F.broadcast(stats.where(F.col("_n") > F.lit(int(hot_rows))).select(*unit, F.lit(True).alias("_hot")))
-
-    body = _join_on(body, hot, unit, "left").withColumns(
-        {"_sub": F.when(F.col("_hot"), F.col("ts_ms")), "_carry": F.lit(False)}
-    ).drop("_hot")
-
-    # Inside a hot bucket: last sample per timestamp, shifted to the next
-    # timestamp; the first timestamp takes the carry from the previous bucket.
-    hot_samples = _join_on(samples.withColumn("_bucket", time_bucket(bucket_ms)), hot, unit, "left_semi")
-    per_ts = hot_samples.groupBy(*unit, F.col("ts_ms").alias("_sub")).agg(F.max(last_sample).alias("_last"))
-    entry = _join_on(carried, hot, unit, "left_semi").withColumn("_sub", F.lit(None).cast("bigint"))
-    within = Window.partitionBy(*unit).orderBy(F.col("_sub").asc_nulls_first())
-    hot_carry = (
-        per_ts.unionByName(entry)
-        .withColumn("_last", F.lag("_last").over(within))
-        .where(F.col("_sub").isNotNull() & F.col("_last").isNotNull())
-    )
-    cold_carry = _join_on(carried, hot, unit, "left_anti").withColumn("_sub", F.lit(None).cast("bigint"))
-
-    carry = cold_carry.unionByName(hot_carry).select(
-        *[F.col(k) for k in KEYS],
-        "_bucket",
-        "_sub",
-        F.col("_last.t").alias("ts_ms"),
-        *[F.col(f"_last.o{i}").alias(c) for i, c in enumerate(order) if c != "speed_kmh"],
-        F.col("_last.v").alias("speed_kmh"),
-        F.lit(True).alias("_carry"),
+
+def _with_previous(rows: DataFrame, window: WindowSpec, speed: str = "speed_kmh") -> DataFrame:
+    return rows.withColumns({"prev_ts_ms": F.lag("ts_ms").over(window), "prev_speed_kmh": F.lag(speed).over(window)})
+
+
+def near_steps(
+    samples: DataFrame,
+    order: Sequence[str] = SAMPLE_ORDER,
+    max_gap_s: float = MAX_GAP_S,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+) -> DataFrame:
+    """The first sample of each timestamp of a (vehicle, trip), with its predecessor.
+
+    prev_ts_ms and prev_speed_kmh are those of previous_sample where the predecessor
+    is less than ``max_gap_s`` away.  Beyond that they are NULL or still too far away,
+    so the step is not usable in either case.  ``_samples`` counts the samples that
+    share the timestamp.  ``samples`` must already be complete.
+    """
+    order = [c for c in order if c in samples.columns]
+    others = [c for c in samples.columns if c not in (*KEYS, "ts_ms", *order)]
+    times = samples.groupBy(*KEYS, "ts_ms").agg(
+        F.min(F.struct(*order, *others)).alias("_first"),
+        F.max(F.struct(*order, F.col("speed_kmh").alias("_speed")))["_speed"].alias("_last_speed"),
+        F.count(F.lit(1)).alias("_samples"),
     )
-    both = body.unionByName(carry, allowMissingColumns=True)
-    w = Window.partitionBy(*unit, "_sub").orderBy("ts_ms", *order)
-    return (
-        both.withColumns({"prev_ts_ms": F.lag("ts_ms").over(w), "prev_speed_kmh": F.lag("speed_kmh").over(w)})
-        .where(~F.col("_carry"))
-        .drop("_carry", "_bucket", "_sub")
+    reach = F.expr(f"(pmod(ts_ms, {int(bucket_ms)}) + {math.ceil(max_gap_s * 1000)}) div {int(bucket_ms)}")
+    own = F.col("_ahead") == 0
+    dealt = times.withColumn("_ahead", F.explode(F.sequence(F.lit(0).cast("bigint"), reach))).select(
+        *KEYS,
+        "ts_ms",
+        "_last_speed",
+        (time_bucket(bucket_ms) + F.col("_ahead")).alias("_part"),
+        F.when(own, F.col("_first")).alias("_first"),
+        F.when(own, F.col("_samples")).alias("_samples"),
     )
+    in_part = Window.partitionBy(*KEYS, "_part").orderBy("ts_ms")
+    paired = _with_previous(dealt, in_part, "_last_speed").where("_samples is not null")
+    columns = [F.col(c) if c in (*KEYS, "ts_ms") else F.col(f"_first.{c}") for c in samples.columns]
+    return paired.select(*columns, "prev_ts_ms", "prev_speed_kmh", "_samples")
 
 
 def step_deltas(steps: DataFrame) -> DataFrame:
@@ -192,9 +174,12 @@ def flagged_steps(
 ) -> DataFrame:
     """The whole step chain: complete samples, predecessor, deltas, kept steps,
     acceleration and both flags.  ``complete=True`` skips the completeness filter
-    for input that already passed it."""
+    for input that already passed it, ``bucket_ms=None`` uses one plain window per trip."""
     samples = telemetry if complete else complete_samples(telemetry, TELEMETRY_COLUMNS, keep=order)
-    steps = step_deltas(previous_sample(samples, order, bucket_ms))
+    if bucket_ms is None:
+        steps = step_deltas(previous_sample(samples, order, bucket_ms))
+    else:
+        steps = step_deltas(near_steps(samples, order, max_gap_s, bucket_ms).drop("_samples"))
     kept = step_acceleration(kept_steps(steps, max_gap_s))
     return flag_harsh_brake(flag_rapid_accel(kept, threshold), threshold)
 
@@ -228,45 +213,43 @@ def step_drop_reasons(
     telemetry: DataFrame,
     order: Sequence[str] = SAMPLE_ORDER,
     max_gap_s: float = MAX_GAP_S,
-    bucket_ms: int | None = DEFAULT_BUCKET_MS,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
 ) -> DataFrame:
     """Count every sample as kept or by the reason the profile job drops it."""
-    cleaned = clean_readings(telemetry.select(*TELEMETRY_COLUMNS, *[c for c in order if c in telemetry.columns and c not in TELEMETRY_COLUMNS]))
-    complete = F.col("speed_kmh").isNotNull() & F.col("ts_ms").isNotNull()
-    incomplete = cleaned.where(~complete).select(F.lit("incomplete").alias("reason"))
-    steps = step_deltas(previous_sample(cleaned.where(complete), order, bucket_ms))
-    dt = F.col("delta_t_sec")
-    reason = (
-        F.when(dt.isNull(), "first_in_trip")
-        .when(dt == 0, "equal_timestamp")
-        .when(dt >= F.lit(float(max_gap_s)), "long_gap")
-        .when(dt > 0, "kept")
-        # A step backwards in time cannot occur in ts_ms order.
-        .otherwise("equal_timestamp")
-    )
-    counted = (
-        steps.select(reason.alias("reason"))
-        .unionByName(incomplete)
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("samples"))
-    )
-    spark = telemetry.sparkSession
-    reasons = spark.createDataFrame(
-        [(r,) for r in ("incomplete", "first_in_trip", "equal_timestamp", "long_gap", "kept")], "reason string"
+    samples = complete_samples(telemetry, TELEMETRY_COLUMNS, keep=order)
+    steps = step_deltas(near_steps(samples, order, max_gap_s, bucket_ms))
+    trips = steps.groupBy(*KEYS).agg(
+        F.count_if(K.usable_step("delta_t_sec", max_gap_s)).alias("kept"),
+        F.count(F.lit(1)).alias("times"),
+        F.sum("_samples").alias("samples"),
     )
-    return reasons.join(counted, "reason", "left").select(
-        "reason", F.coalesce("samples", F.lit(0)).cast("bigint").alias("samples")
+    totals = trips.agg(
+        F.count(F.lit(1)).alias("first_in_trip"),
+        F.sum(F.col("samples") - F.col("times")).alias("equal_timestamp"),
+        F.sum(F.col("times") - F.col("kept") - 1).alias("long_gap"),
+        F.sum("kept").alias("kept"),
     )
+    unusable = F.col("speed_kmh").isNull() | F.isnan("speed_kmh") | F.col("ts_ms").isNull()
+    incomplete = telemetry.agg(F.count_if(unusable).alias("incomplete"))
+    return _as_rows(incomplete).union(_as_rows(totals))
+
+
+def _as_rows(counts: DataFrame) -> DataFrame:
+    """The columns of a one-row table as rows of ``reason, samples``."""
+    pairs = [F.struct(F.lit(c).alias("reason"), F.coalesce(c, F.lit(0)).cast("bigint").alias("samples")) for c in counts.columns]
+    return counts.select(F.inline(F.array(*pairs)))
 
 
 def deduplicate_telemetry(telemetry: DataFrame) -> DataFrame:
     """One row per sample_id: the first received delivery, every column as stored.
 
-    A grouped min over a struct with received_at first is a map-side combinable
-    aggregate, so a sample delivered many times never gathers in one task.
+    Deliveries of a sample with equal received_at must be copies, as each column is
+    taken on its own.  That keeps the aggregation hash-based and combinable before the
+    shuffle, so a sample delivered many times never gathers in one task.
     """
     others = [c for c in telemetry.columns if c not in ("sample_id", "received_at")]
-    first = telemetry.groupBy("sample_id").agg(F.min(F.struct("received_at", *others)).alias("_r"))
-    return first.select("sample_id", *[F.col(f"_r.{c}").alias(c) for c in others], F.col("_r.received_at")).select(
-        *telemetry.columns
+    return (
+        telemetry.groupBy("sample_id")
+        .agg(*[F.min_by(c, "received_at").alias(c) for c in others], F.min("received_at").alias("received_at"))
+        .select(*telemetry.columns)
     )

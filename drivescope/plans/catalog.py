@@ -66,7 +66,9 @@ def step_deltas(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def kept_steps(spark: SparkSession, tables: str) -> DataFrame:
-    return steps.kept_steps(step_deltas(spark, tables)).drop("prev_ts_ms", "prev_speed_kmh")
+    samples = steps.complete_samples(telemetry(spark, tables), keep=steps.SAMPLE_ORDER)
+    near = steps.step_deltas(steps.near_steps(samples))
+    return steps.kept_steps(near).drop("prev_ts_ms", "prev_speed_kmh", "received_at", "_samples")
 
 
 def step_acceleration(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,9 +14,6 @@ KMH_PER_MPS = 3.6
 # one task: even a group that mixes many vehicles (a missing vehicle key) holds
 # only ten minutes of their samples per bucket.
 DEFAULT_BUCKET_MS = 600_000
-# Samples of one (vehicle, trip, bucket) above which its predecessor search is
-# split by timestamp: about what one window task sorts comfortably.
-HOT_BUCKET_ROWS = 1_000_000
 
 TELEMETRY_COLUMNS = [
     "sample_id",

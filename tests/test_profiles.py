@@ -136,11 +136,9 @@ def _pairs(df):
 
 
 @settings(max_examples=8, deadline=None)
-@given(samples, st.integers(0, 3))
-def test_split_of_large_buckets_pairs_like_the_plain_window(spark, data, hot_rows):
-    """Buckets split by timestamp (every bucket over ``hot_rows`` samples) pair
-    each sample with the same predecessor as one window per trip; many samples
-    share a timestamp here, and some rows are exact copies."""
+@given(samples)
+def test_buckets_pair_like_the_plain_window(spark, data):
+    """Many samples share a timestamp here, and some rows are exact copies."""
     base = [
         (i, v, t, ts * 250 // 4 * 4, None if s is None else float(s), 1.0, 1.0)
         for i, (v, t, ts, s) in enumerate(data)
@@ -148,14 +146,28 @@ def test_split_of_large_buckets_pairs_like_the_plain_window(spark, data, hot_row
     base += base[: len(base) // 3]
     samples_df = steps.complete_samples(telemetry(spark, base)).repartition(3)
     plain = _pairs(steps.previous_sample(samples_df, bucket_ms=None))
-    assert _pairs(steps.previous_sample(samples_df, bucket_ms=5000, hot_rows=hot_rows)) == plain
-    assert _pairs(steps.previous_sample(samples_df, bucket_ms=3_600_000, hot_rows=hot_rows)) == plain
+    assert _pairs(steps.previous_sample(samples_df, bucket_ms=5000)) == plain
+    assert _pairs(steps.previous_sample(samples_df, bucket_ms=3_600_000)) == plain
 
 
-def test_split_of_large_buckets_on_odd_rows(spark, odd):
+def test_buckets_on_odd_rows(spark, odd):
     tel = spark.read.parquet(f"{odd}/telemetry.parquet")
     samples_df = steps.complete_samples(tel, keep=steps.SAMPLE_ORDER)
-    plain = _pairs(steps.previous_sample(samples_df, bucket_ms=None))
-    assert _pairs(steps.previous_sample(samples_df, hot_rows=0)) == plain
-    assert _pairs(steps.previous_sample(samples_df, hot_rows=5)) == plain
-    assert _pairs(steps.previous_sample(samples_df)) == plain
+    assert _pairs(steps.previous_sample(samples_df)) == _pairs(steps.previous_sample(samples_df, bucket_ms=None))
+    assert _pairs(steps.flagged_steps(tel)) == _pairs(steps.flagged_steps(tel, bucket_ms=None))
+
+
+def test_one_timestamp_copied_many_times(spark):
+    tel = telemetry(spark, EDGE_ROWS)
+    copied = tel.union(tel.where("sample_id = 3").crossJoin(spark.range(20_000)).drop("id"))
+    assert rows(profiles.vehicle_profiles(copied)) == rows(profiles.vehicle_profiles(tel))
+    assert dict(rows(steps.step_drop_reasons(copied)))["equal_timestamp"] == 20_001
+    twins = steps.previous_sample(steps.complete_samples(copied)).where("sample_id = 3 and prev_ts_ms = ts_ms")
+    assert twins.count() == 20_000
+
+
+def test_profiles_read_the_telemetry_once(spark, sf0001, capsys):
+    profiles.vehicle_profiles(spark.read.parquet(f"{sf0001}/telemetry.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan
