@@ -78,6 +78,12 @@ def test_exact_quantiles_match_numpy(spark, n):
         assert [got[g]["_q0"], got[g]["_q1"], got[g]["_q2"]] == pytest.approx(list(expected), rel=1e-12, abs=1e-12)
 
 
+def test_quantiles_of_mostly_equal_values(spark):
+    data = [("g", 7.0)] * 3000 + [("g", float(v)) for v in range(900)]
+    got = reports.exact_quantiles(spark.createDataFrame(data, "g string, v double"), "g", "v").first()
+    assert [got["_q0"], got["_q1"], got["_q2"]] == list(np.quantile([v for _, v in data], [0.25, 0.5, 0.75]))
+
+
 def lloyd_numpy(points, centers, tol=1e-9):
     centers = np.array(centers, dtype=float)
     while True:
