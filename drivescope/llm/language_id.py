@@ -29,6 +29,10 @@ def dictionaries(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, size: int = DI
     Up to ``sample_docs`` documents of each language are read for it.
     """
     ids = docs.where("lang is not null and text is not null").select("doc_id", "lang")
+    # Far more low hashes than the sample takes, so that a large language isn't ranked whole.
+    share = F.lit(2.0 * sample_docs + 100) / F.col("count")
+    low = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= share
+    ids = ids.join(F.broadcast(ids.groupBy("lang").count()), "lang").where(low).select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs).select("doc_id", "lang")
     words = F.array_remove(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), "")
