@@ -5,10 +5,13 @@ Every function takes the session and the folder that holds the Parquet tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivescope.llm import (
+    byte_bpe,
     language_id,
     minhash_dedup,
     packing,
@@ -77,6 +80,20 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vector_search.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how many byte-level BPE tokens it has, and the SHA-256 of their ids and of
+    the bytes that they decode to.  The vocabulary comes from the folder ``TOKENIZER_DIR``."""
+    tokens = byte_bpe.vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    found = byte_bpe.decode(byte_bpe.encode(table(spark, sf_dir, "documents"), tokens), tokens)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _fold(n: int) -> Column:
     """Which of ``n`` parts a document belongs to; a null id belongs to part 0."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n, F.lit(0))
