@@ -16,6 +16,7 @@ from drivescope.llm import (
     minhash_dedup,
     packing,
     quality,
+    ranked_search,
     source_mix,
     substring_dedup,
     toxicity,
@@ -80,6 +81,12 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vector_search.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words."""
+    items = table(spark, sf_dir, "benchmark").select("item_id", "text")
+    return ranked_search.rank_documents(table(spark, sf_dir, "documents"), items, k=10).withColumnRenamed("query_id", "item_id")
+
+
 def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many byte-level BPE tokens it has, and the SHA-256 of their ids and of
     the bytes that they decode to.  The vocabulary comes from the folder ``TOKENIZER_DIR``."""
