@@ -31,7 +31,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Texts are cut together until they have this many bytes; a longer text is cut alone.
 TOGETHER = 1 << 20
 #: Pieces whose ids a task remembers, and the longest of them.
-REMEMBERED, REMEMBERED_BYTES = 1_000_000, 64
+REMEMBERED, REMEMBERED_BYTES = 300_000, 64
 #: Pieces of up to this many bytes are merged in a plain list.
 SHORT = 64
 NO_RANK = 1 << 31
