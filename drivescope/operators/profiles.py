@@ -47,8 +47,8 @@ def merge_partials(partials: DataFrame, keys: Sequence[str], trips: bool = True)
     return partials.groupBy(*keys).agg(*aggs)
 
 
-def finish_profiles(vehicle_totals: DataFrame) -> DataFrame:
-    """Turn per-vehicle totals into the nine profile columns."""
+def finish_profiles(vehicle_totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn per-vehicle totals into the nine profile columns, and ``keep`` further ones."""
     return vehicle_totals.where(F.col("kept_n") > 0).select(
         F.col("vehicle_id").cast("bigint"),
         F.col("total_trips").cast("bigint"),
@@ -59,6 +59,7 @@ def finish_profiles(vehicle_totals: DataFrame) -> DataFrame:
         F.when(F.col("maf_n") > 0, round_half_up(F.col("maf_sum"))).alias("total_energy_proxy"),
         ratio_2dp("rapid_n", "total_trips").alias("rapid_accel_per_trip"),
         ratio_2dp("harsh_n", "total_trips").alias("harsh_brake_per_trip"),
+        *keep,
     )
 
 

@@ -111,17 +111,18 @@ def near_steps(
     order: Sequence[str] = SAMPLE_ORDER,
     max_gap_s: float = MAX_GAP_S,
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    keys: Sequence[str] = KEYS,
 ) -> DataFrame:
     """The first sample of each timestamp of a (vehicle, trip), with its predecessor.
 
     prev_ts_ms and prev_speed_kmh are those of previous_sample where the predecessor
     is less than ``max_gap_s`` away.  Beyond that they are NULL or still too far away,
     so the step is not usable in either case.  ``_samples`` counts the samples that
-    share the timestamp.  ``samples`` must already be complete.
+    share the timestamp.  ``samples`` must already be complete.  ``keys`` tell trips apart.
     """
     order = [c for c in order if c in samples.columns]
-    others = [c for c in samples.columns if c not in (*KEYS, "ts_ms", *order)]
-    times = samples.groupBy(*KEYS, "ts_ms").agg(
+    others = [c for c in samples.columns if c not in (*keys, "ts_ms", *order)]
+    times = samples.groupBy(*keys, "ts_ms").agg(
         F.min(F.struct(*order, *others)).alias("_first"),
         F.max(F.struct(*order, F.col("speed_kmh").alias("_speed")))["_speed"].alias("_last_speed"),
         F.count(F.lit(1)).alias("_samples"),
@@ -129,16 +130,16 @@ def near_steps(
     reach = F.expr(f"(pmod(ts_ms, {int(bucket_ms)}) + {math.ceil(max_gap_s * 1000)}) div {int(bucket_ms)}")
     own = F.col("_ahead") == 0
     dealt = times.withColumn("_ahead", F.explode(F.sequence(F.lit(0).cast("bigint"), reach))).select(
-        *KEYS,
+        *keys,
         "ts_ms",
         "_last_speed",
         (time_bucket(bucket_ms) + F.col("_ahead")).alias("_part"),
         F.when(own, F.col("_first")).alias("_first"),
         F.when(own, F.col("_samples")).alias("_samples"),
     )
-    in_part = Window.partitionBy(*KEYS, "_part").orderBy("ts_ms")
+    in_part = Window.partitionBy(*keys, "_part").orderBy("ts_ms")
     paired = _with_previous(dealt, in_part, "_last_speed").where("_samples is not null")
-    columns = [F.col(c) if c in (*KEYS, "ts_ms") else F.col(f"_first.{c}") for c in samples.columns]
+    columns = [F.col(c) if c in (*keys, "ts_ms") else F.col(f"_first.{c}") for c in samples.columns]
     return paired.select(*columns, "prev_ts_ms", "prev_speed_kmh", "_samples")
 
 
@@ -171,6 +172,7 @@ def flagged_steps(
     max_gap_s: float = MAX_GAP_S,
     bucket_ms: int | None = DEFAULT_BUCKET_MS,
     complete: bool = False,
+    keys: Sequence[str] = KEYS,
 ) -> DataFrame:
     """The whole step chain: complete samples, predecessor, deltas, kept steps,
     acceleration and both flags.  ``complete=True`` skips the completeness filter
@@ -179,7 +181,7 @@ def flagged_steps(
     if bucket_ms is None:
         steps = step_deltas(previous_sample(samples, order, bucket_ms))
     else:
-        steps = step_deltas(near_steps(samples, order, max_gap_s, bucket_ms).drop("_samples"))
+        steps = step_deltas(near_steps(samples, order, max_gap_s, bucket_ms, keys).drop("_samples"))
     kept = step_acceleration(kept_steps(steps, max_gap_s))
     return flag_harsh_brake(flag_rapid_accel(kept, threshold), threshold)
 

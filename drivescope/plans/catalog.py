@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from drivescope.operators import audit, energy_model, profiles, reports, scenarios, steps, stored, styles
 from drivescope.session import new_location
 from drivescope.sources import csv_telemetry, profile_store
+from drivescope.streaming.profile_history import ProfileHistory
 
 
 # ---------------------------------------------------------------- tables
@@ -381,3 +382,16 @@ def incremental_vehicle_profiles(spark: SparkSession, tables: str, every_days: i
     tel = telemetry(spark, tables)
     cuts = daily_cuts(tel)[every_days - 1 :: every_days]
     return incremental_profiles(spark, tel, new_location(spark, "incremental-profiles"), cuts)
+
+
+def profile_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vehicle's profile as of every day on which rows of it were received.
+
+    Two refreshes build the history; the second resumes in the middle of a day."""
+    tel = telemetry(spark, tables)
+    halfway = tel.agg(F.expr("min(received_at) + (max(received_at) - min(received_at)) / 2")).first()[0]
+    folder = new_location(spark, "profile-history")
+    ProfileHistory(spark, folder).refresh(tel.where(F.col("received_at") < F.lit(halfway)))
+    history = ProfileHistory(spark, folder)
+    history.refresh(tel)
+    return history.table()

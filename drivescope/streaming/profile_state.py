@@ -20,7 +20,8 @@ State layout under ``state_dir``:
 * ``samples/batch=<id>/_day=<d>/`` complete samples received by each batch,
 * ``units/_day=<d>/`` and ``events/_day=<d>/`` live tables, partitioned by day of
   bucket; a batch rewrites only the days it touches,
-* ``work/batch=<id>/`` what the batch staged (new day partitions, profiles),
+* ``profiles/batch=<id>/`` the profiles that each batch changed,
+* ``work/batch=<id>/`` what the batch staged (new day partitions),
 * ``log/<id>@<name>.json`` the commit record of each batch (rows consumed,
   received_at range), written last.  Stream batches are named by their source and
   number; a name that has a record is skipped, so replays change nothing.
@@ -37,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drivescope.functions.matching import join_on, rows_with
 from drivescope.operators.profiles import COUNT_PARTS, SUM_PARTS, finish_profiles, merge_partials, step_partials
 from drivescope.operators.steps import (
     KEYS,
@@ -52,19 +54,6 @@ from drivescope.session import list_names, path_exists, read_text, write_text
 UNIT = [*KEYS, "_bucket"]
 
 
-def _same(left: str, right: str, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        lc, rc = F.col(f"{left}.{c}"), F.col(f"{right}.{c}")
-        e = (lc == rc) if c == "_day" else lc.eqNullSafe(rc)
-        cond = e if cond is None else cond & e
-    return cond
-
-
-def _semi(df: DataFrame, keys: DataFrame, cols: Sequence[str], how: str = "left_semi") -> DataFrame:
-    return df.alias("_l").join(keys.select(*cols).alias("_r"), _same("_l", "_r", cols), how).select("_l.*")
-
-
 class ProfileState:
     """Vehicle profiles kept current from batches of telemetry rows."""
 
@@ -113,13 +102,17 @@ class ProfileState:
         return self.spark.read.schema(schema).parquet(path)
 
     def profiles(self) -> DataFrame:
+        """One row per vehicle: its profile from the last batch that changed it."""
         latest = self._latest()
         if latest is None:
             return self.spark.createDataFrame([], PROFILE_SCHEMA)
-        return self.spark.read.schema(PROFILE_SCHEMA).parquet(self._path("work", f"batch={latest}", "profiles"))
+        with_batch = T.StructType([*PROFILE_SCHEMA.fields, T.StructField("batch", T.LongType())])
+        written = self.spark.read.schema(with_batch).parquet(self._path("profiles")).where(F.col("batch") <= latest)
+        last = F.max_by(F.struct(*PROFILE_COLUMNS[1:]), "batch").alias("last")
+        return written.groupBy("vehicle_id").agg(last).select("vehicle_id", "last.*")
 
     def events(self) -> DataFrame:
-        return self._read_live("events", self._event_schema()).drop("_day")
+        return self._read_live("events", self._event_schema()).where("event_type is not null").drop("_day")
 
     def _event_schema(self):
         return (
@@ -210,7 +203,7 @@ class ProfileState:
 
         units_live = self._read_live("units", self._unit_schema())
         fresh_units = new.select(*UNIT).distinct().withColumn("_new", F.lit(True))
-        known = _semi(units_live.select(*UNIT), fresh_units, KEYS).withColumn("_new", F.lit(False))
+        known = rows_with(units_live.select(*UNIT), fresh_units, KEYS).withColumn("_new", F.lit(False))
         units = known.unionByName(fresh_units).groupBy(*UNIT).agg(F.max("_new").alias("_new"))
         by_group = Window.partitionBy(*KEYS).orderBy("_bucket")
         units = units.withColumn("_affected", F.col("_new") | F.coalesce(F.lag("_new").over(by_group), F.lit(False)))
@@ -230,45 +223,38 @@ class ProfileState:
         needed_days = [r[0] for r in needed.select("_day").distinct().collect()]
         with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
         stored = self.spark.read.schema(with_batch).parquet(self._path("samples")).drop("batch")
-        samples = _semi(stored.where(F.col("_day").isin(needed_days)), needed, [*UNIT, "_day"]).drop("_bucket", "_day")
+        samples = rows_with(stored.where(F.col("_day").isin(needed_days)), needed, [*UNIT, "_day"]).drop("_bucket", "_day")
         flagged = flagged_steps(samples, self.order, bucket_ms=self.bucket_ms, complete=True).withColumn(
             "_bucket", time_bucket(self.bucket_ms)
         )
-        flagged = self._materialize(_semi(flagged, affected, UNIT), batch_id, "flagged")
+        flagged = self._materialize(rows_with(flagged, affected, UNIT), batch_id, "flagged")
         parts = step_partials(flagged, UNIT)
         zero = {c: F.lit(0).cast("bigint") for c in COUNT_PARTS}
         recomputed = (
-            affected.alias("_l")
-            .join(parts.alias("_r"), _same("_l", "_r", UNIT), "left")
-            .select(
-                *[F.col(f"_l.{c}").alias(c) for c in UNIT],
-                *[F.coalesce(F.col(f"_r.{c}"), zero[c]).alias(c) for c in COUNT_PARTS],
-                *[F.col(f"_r.{c}").alias(c) for c in SUM_PARTS],
-                F.col("_l._day").alias("_day"),
-            )
+            join_on(affected, parts, UNIT, "left")
+            .select(*UNIT, *[F.coalesce(c, zero[c]).alias(c) for c in COUNT_PARTS], *SUM_PARTS, "_day")
         )
         touched = F.col("_day").isin(days)
-        staged_units = _semi(units_live.where(touched), affected, UNIT, "left_anti").unionByName(recomputed)
+        staged_units = rows_with(units_live.where(touched), affected, UNIT, "left_anti").unionByName(recomputed)
         staged_units = self._materialize(staged_units, batch_id, "units", self._unit_schema())
 
         # Profiles of the affected vehicles from the units as they will be published.
         units_after = units_live.where(~touched).unionByName(staged_units)
         vehicles = affected.select("vehicle_id").distinct()
-        trips = merge_partials(_semi(units_after, vehicles, ["vehicle_id"]), KEYS, trips=False)
+        trips = merge_partials(rows_with(units_after, vehicles, ["vehicle_id"]), KEYS, trips=False)
         fresh = finish_profiles(merge_partials(trips, ["vehicle_id"])).select(*PROFILE_COLUMNS)
-        before = self.profiles()
-        kept = _semi(before, vehicles, ["vehicle_id"], "left_anti")
-        kept.unionByName(fresh).write.mode("overwrite").parquet(
-            self._path("work", f"batch={batch_id}", "profiles")
-        )
+        fresh.write.mode("overwrite").parquet(self._path("profiles", f"batch={batch_id}"))
 
         if self.with_events:
             ev = event_rows(flagged).withColumns(
                 {"_bucket": time_bucket(self.bucket_ms), "_day": self._day(time_bucket(self.bucket_ms))}
             )
             events_live = self._read_live("events", self._event_schema())
-            old = _semi(events_live.where(touched), affected, UNIT, "left_anti")
-            self._materialize(old.unionByName(ev), batch_id, "events", self._event_schema())
+            old = rows_with(events_live.where(touched & F.col("event_type").isNotNull()), affected, UNIT, "left_anti")
+            # A day whose last event is gone still needs a row, or publishing would leave it as it was.
+            empty = affected.select("_day").distinct()
+            staged = old.unionByName(ev).unionByName(empty, allowMissingColumns=True)
+            self._materialize(staged, batch_id, "events", self._event_schema())
 
 
 def incremental_profiles(

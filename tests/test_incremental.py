@@ -138,3 +138,16 @@ def test_file_with_an_old_modification_time_is_loaded(spark, telemetry, tmp_fold
         source = pipelines.telemetry_stream(spark, arrivals, telemetry.schema)
         found = pipelines.stream_profiles(spark, source, state, ckpt)
     assert rows(found.profiles()) == rows(profiles.vehicle_profiles(telemetry))
+
+
+def test_late_sample_moves_a_days_only_event(spark, tmp_folder):
+    """Made-up samples around midnight: the late one splits a hard stop in two, on the day before."""
+    midnight = 20_000 * 86_400_000
+    sample = lambda i, ms, speed, hour: (i, 1, 1, midnight + ms, speed, None, None, dt.datetime(2024, 10, 5, hour))
+    first, late = [sample(1, -1000, 60.0, 1), sample(2, 1000, 0.0, 1)], [sample(3, -100, 1.0, 2)]
+    state = ProfileState(spark, os.path.join(tmp_folder, "state"), with_events=True)
+    for batch in (first, late):
+        state.apply(spark.createDataFrame(batch, SCHEMA))
+    expected = rows(steps.driving_event_steps(spark.createDataFrame(first + late, SCHEMA)))
+    assert [r[0] for r in expected] == [3]
+    assert rows(state.events().drop("_bucket")) == expected
