@@ -14,6 +14,9 @@ The learning rate given here is the fraction of the residual each tree corrects
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -121,6 +124,56 @@ def fit_report(model: PipelineModel, profiles: DataFrame) -> DataFrame:
     )
 
 
+def held_out_predictions(profiles: DataFrame, folds: int = 5, **params) -> DataFrame:
+    """Every profile scored by one model per fold, each trained only on the rows outside its fold.
+
+    Columns: vehicle_id, label, fold (of the vehicle), model (the fold that was left out) and
+    predicted_energy; rows with equal fold and model are held out.  A vehicle's fold is its number
+    modulo ``folds``, 0 without one.  A fold whose model has no training rows gets NULL.  Models
+    are fitted side by side, as each one is many small jobs that leave most of a cluster idle.
+    """
+    fold = F.coalesce(F.pmod("vehicle_id", F.lit(folds)), F.lit(0)).cast("int")
+    present = sorted(r[0] for r in profiles.select(fold.alias("fold")).distinct().collect())
+    rows = training_set(profiles).withColumn("fold", fold)
+    results = profiles.sparkSession.createDataFrame([], "vehicle_id bigint, label double, fold int, model int, predicted_energy double")
+    if not present:
+        return results
+    if len(present) == 1:
+        return rows.select("vehicle_id", "label", "fold", F.col("fold").alias("model"), F.lit(None).cast("double").alias("predicted_energy"))
+    fit = inheritable_thread_target(profiles.sparkSession)(lambda left_out: train_energy_model(profiles.where(fold != left_out), **params))
+    with ThreadPoolExecutor(len(present)) as pool:
+        for left_out, model in zip(present, pool.map(fit, present)):
+            scored = score(model, rows).withColumn("model", F.lit(left_out))
+            results = results.union(scored.select(results.columns))
+    return results
+
+
+def fold_errors(predictions: DataFrame) -> DataFrame:
+    """One row per fold: the error on the rows that its model saw and on those it didn't, beside
+    the error of always predicting the mean label of the training rows."""
+    inside = F.col("fold") == F.col("model")
+    squared = F.pow(F.col("label") - F.col("predicted_energy"), 2)
+    sums = {}
+    for name, own in (("train", ~inside), ("test", inside)):
+        label = F.when(own, F.col("label"))
+        sums |= {
+            f"{name}_rows": F.count(label),
+            f"{name}_rmse": F.sqrt(F.avg(F.when(own, squared))),
+            f"{name}_mean": F.avg(label),
+            f"{name}_variance": F.var_pop(label),
+        }
+    offset = F.pow(F.col("test_mean") - F.col("train_mean"), 2)
+    return predictions.groupBy(F.col("model").alias("fold")).agg(*[v.alias(k) for k, v in sums.items()]).select(
+        "fold",
+        "train_rows",
+        "test_rows",
+        "train_rmse",
+        "test_rmse",
+        F.sqrt("train_variance").alias("train_baseline_rmse"),
+        F.sqrt(F.col("test_variance") + offset).alias("test_baseline_rmse"),
+    )
+
+
 def leaf_sum_range(model: PipelineModel) -> tuple[float, float]:
     """Smallest and largest score the ensemble can produce (sums of extreme leaves)."""
     gbt = model.stages[-1]

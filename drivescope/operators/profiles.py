@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivescope.functions.numeric import exact_mean, exact_sum, ratio_2dp, resum, round_half_up
@@ -24,8 +24,8 @@ COUNT_PARTS = ["kept_n", "rapid_n", "harsh_n", "temp_n", "maf_n"]
 SUM_PARTS = ["speed_sum", "temp_sum", "maf_sum"]
 
 
-def step_partials(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partial profile totals of flagged kept steps, per ``keys``."""
+def step_partials(flagged: DataFrame, keys: Sequence[str], more: Sequence[Column] = ()) -> DataFrame:
+    """Partial profile totals of flagged kept steps, per ``keys``, and ``more`` aggregates."""
     return flagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("kept_n"),
         F.sum("is_rapid_accel").cast("bigint").alias("rapid_n"),
@@ -35,6 +35,7 @@ def step_partials(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
         exact_sum("speed_kmh").alias("speed_sum"),
         exact_sum("out_temp_c").alias("temp_sum"),
         exact_sum("maf_gps").alias("maf_sum"),
+        *more,
     )
 
 

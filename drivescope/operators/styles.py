@@ -43,13 +43,12 @@ def _sqdist(features: Sequence[str], center: Sequence[float]) -> Column:
 
 def assign(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
     """Index of the nearest centroid; ties go to the lowest index."""
-    dists = [_sqdist(features, c) for c in centers]
-    best, best_d = F.lit(0), dists[0]
-    for i in range(1, len(dists)):
-        closer = dists[i] < best_d
-        best = F.when(closer, F.lit(i)).otherwise(best)
-        best_d = F.when(closer, dists[i]).otherwise(best_d)
-    return best.cast("int")
+    distances = _distances(features, centers)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _distances(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
+    return F.array(*[_sqdist(features, c) for c in centers])
 
 
 def _fixed_start(points: DataFrame, features: Sequence[str], k: int) -> list[list[float]] | None:
@@ -108,11 +107,7 @@ def lloyd(
 def clustering_cost(points: DataFrame, features: Sequence[str], centers) -> float:
     if not centers:
         return 0.0
-    clusters = assign(features, centers)
-    dist = F.lit(0.0)
-    for i, c in enumerate(centers):
-        dist = F.when(clusters == i, _sqdist(features, c)).otherwise(dist)
-    v = points.agg(F.sum(dist)).first()[0]
+    v = points.agg(F.sum(F.array_min(_distances(features, centers)))).first()[0]
     return float(v) if v is not None else 0.0
 
 
@@ -252,3 +247,53 @@ def driving_styles(profiles: DataFrame, k: int = 3, starts: int = 1, seed: int =
     else:
         centers, cost = fit_best_of_starts(profiles, k, starts, seed)
     return label_styles(with_clusters(profiles, centers, cost))
+
+
+# ---------------------------------------------------------------- saved styles
+
+
+def fit_style_model(profiles: DataFrame, k: int = 3) -> DataFrame:
+    """The driving styles of a fleet as a table: each cluster's number, style and centroid.
+
+    Clusters without vehicles are left out.  Saved as a table, it names the vehicles of later
+    runs by the same groups.
+    """
+    centers, cost = fit_fixed_start(profiles, k)
+    schema = f"cluster int, style string, {', '.join(f'{f} double' for f in STYLE_FEATURES)}"
+    if not centers:
+        return profiles.sparkSession.createDataFrame([], schema)
+    ranked = rank_clusters(cluster_means(with_clusters(profiles, centers, cost))).select("cluster", style_of_rank().alias("style"))
+    named = [(r["cluster"], r["style"], *centers[r["cluster"]]) for r in ranked.collect()]
+    return profiles.sparkSession.createDataFrame(named, schema)
+
+
+def name_styles(profiles: DataFrame, model: DataFrame, name: str = "style") -> DataFrame:
+    """Add the style of the nearest centroid of a saved model; the lower cluster number wins ties.
+
+    A vehicle's style depends on its own rates alone, NULL as 0.  Without clusters it is NULL.
+    """
+    clusters = model.orderBy("cluster").collect()
+    if not clusters:
+        return profiles.withColumn(name, F.lit(None).cast("string"))
+    points = {f"_p_{f}": F.coalesce(f, F.lit(0.0)) for f in STYLE_FEATURES}
+    nearest = assign(list(points), [[c[f] for f in STYLE_FEATURES] for c in clusters])
+    names = F.array(*[F.lit(c["style"]) for c in clusters])
+    return profiles.withColumns(points).withColumn(name, F.element_at(names, nearest + 1)).drop(*points)
+
+
+def style_changes(fresh: DataFrame, stored: DataFrame, model: DataFrame) -> DataFrame:
+    """Fresh profiles with their style beside that of the stored profile, and how the rates moved.
+
+    Every fresh profile has one row; a vehicle without a stored profile, or without a number,
+    has no stored style.
+    """
+    rates = {"rapid_accel_per_trip": "rapid_rate_change", "harsh_brake_per_trip": "harsh_rate_change"}
+    before = name_styles(stored, model, "stored_style").dropDuplicates(["vehicle_id"])
+    before = before.select("vehicle_id", "stored_style", *[F.col(c).alias(f"stored_{c}") for c in rates])
+    return name_styles(fresh, model, "fresh_style").join(before, "vehicle_id", "left").select(
+        "vehicle_id",
+        "stored_style",
+        "fresh_style",
+        (F.col("stored_style") != F.col("fresh_style")).alias("changed"),
+        *[(F.col(c) - F.col(f"stored_{c}")).alias(name) for c, name in rates.items()],
+    )

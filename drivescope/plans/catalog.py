@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivescope.operators import audit, energy_model, profiles, reports, scenarios, steps, stored, styles
+from drivescope.operators import audit, energy_model, hotspots, profiles, reports, scenarios, steps, stored, styles, trips
 from drivescope.session import new_location
 from drivescope.sources import csv_telemetry, profile_store
 from drivescope.streaming.profile_history import ProfileHistory
@@ -368,7 +368,12 @@ def csv_telemetry_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def csv_file_audit(spark: SparkSession, tables: str) -> DataFrame:
-    return csv_telemetry.csv_file_audit(sensor_csv_lines(spark, tables))
+    """What each upload file holds; those that lack a required column also go to a quarantine table."""
+    path = new_location(spark, "csv-audit")
+    csv_telemetry.csv_file_audit(sensor_csv_lines(spark, tables)).write.parquet(path)
+    found = spark.read.parquet(path)
+    csv_telemetry.quarantined_files(found).write.parquet(new_location(spark, "csv-quarantine"))
+    return found
 
 
 # ---------------------------------------------------------------- incremental
@@ -395,3 +400,45 @@ def profile_history(spark: SparkSession, tables: str) -> DataFrame:
     history = ProfileHistory(spark, folder)
     history.refresh(tel)
     return history.table()
+
+
+# ---------------------------------------------------------------- trips, places and changes
+
+
+def trip_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    return trips.trip_profiles(telemetry(spark, tables))
+
+
+def range_calibration_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The share of its range that each trip leaves, from its conditions and the vehicle's habit."""
+    return trips.trip_range(trip_profiles(spark, tables), stored_profiles(spark, tables))
+
+
+def driving_event_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+    return hotspots.driving_event_hotspots(telemetry(spark, tables))
+
+
+def style_energy_per_km(spark: SparkSession, tables: str) -> DataFrame:
+    """Air flow per kilometre by driving style, styles and distances from one pass over the samples."""
+    path = new_location(spark, "trip-totals")
+    profiles.step_partials(steps.flagged_steps(telemetry(spark, tables)), steps.KEYS, more=trips.distance_and_air()).write.parquet(path)
+    totals = spark.read.parquet(path)
+    fresh = profiles.finish_profiles(profiles.merge_partials(totals, ["vehicle_id"]))
+    return trips.style_energy_per_km(styles.driving_styles(fresh), totals)
+
+
+def style_change_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Fresh profiles named by the stored fleet's saved styles, beside each vehicle's stored style."""
+    fleet = stored_profiles(spark, tables)
+    path = new_location(spark, "style-model")
+    styles.fit_style_model(fleet).write.parquet(path)
+    return styles.style_changes(profiles.vehicle_profiles(telemetry(spark, tables)), fleet, spark.read.parquet(path))
+
+
+def energy_model_evaluation_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The energy model's error on vehicles that it wasn't trained on, fold by fold.
+
+    The predictions behind it stay in a table of their own."""
+    path = new_location(spark, "held-out-predictions")
+    energy_model.held_out_predictions(stored_profiles(spark, tables)).write.parquet(path)
+    return energy_model.fold_errors(spark.read.parquet(path))
