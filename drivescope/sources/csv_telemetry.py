@@ -60,12 +60,20 @@ def lines_of_text(text: DataFrame, root_path: str) -> DataFrame:
     ``text`` must come straight from a text file scan, so that
     monotonically_increasing_id numbers each split's lines in file order.
     """
-    raw = text.select(
+    return _numbered(_with_places(text), root_path)
+
+
+def _with_places(text: DataFrame) -> DataFrame:
+    return text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
+
+
+def _numbered(raw: DataFrame, root_path: str) -> DataFrame:
+    """Line numbers from each line's split and its place there."""
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -84,10 +92,14 @@ def read_upload_lines(spark: SparkSession, folder: str, csv_only: bool = True) -
     With ``csv_only`` only names ending in '.csv' (case-sensitive) are read.
     ``file_name`` is the path relative to ``folder``.
     """
+    return lines_of_text(_csv_text(spark, folder, csv_only), _root_path(spark, folder))
+
+
+def _csv_text(spark: SparkSession, folder: str, csv_only: bool = True) -> DataFrame:
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if csv_only:
         reader = reader.option("pathGlobFilter", f"*{CSV_SUFFIX}")
-    return lines_of_text(reader.text(folder), _root_path(spark, folder))
+    return reader.text(folder)
 
 
 # ---------------------------------------------------------------- lines to rows
@@ -174,48 +186,23 @@ def scan_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     return parse_telemetry_lines(read_upload_lines(spark, folder))
 
 
-def preview_telemetry(spark: SparkSession, folder: str, n: int = 10_000, first_files: int = 8) -> DataFrame:
+def preview_telemetry(spark: SparkSession, folder: str, n: int = 10_000) -> DataFrame:
     """At most ``n`` records from the CSV files under ``folder``; empty if there are none.
 
-    Files are read in small, doubling groups until ``n`` records are in hand,
-    so a preview of a large upload reads only a few files.
+    Lines are taken from the first splits on until they hold ``n`` records, and reading stops
+    there, so a preview of a large upload reads only its beginning.  Splits are taken in order
+    and from their first line, which is what the line numbers need.
     """
-    empty = spark.createDataFrame([], CSV_SCAN_SCHEMA)
     if not folder_exists(spark, folder):
-        return empty
-    files = list_csv_files(spark, folder)
-    if not files:
-        return empty
-    root = _root_path(spark, folder)
-    take, result = first_files, empty
-    start = 0
-    while start < len(files):
-        group = files[start : start + take]
-        text = spark.read.option("lineSep", "\n").text(group)
-        part = parse_telemetry_lines(lines_of_text(text, root))
-        result = result.unionByName(part)
-        start += len(group)
-        take *= 2
-        if result.limit(n).count() >= n:
-            break
-    return result.limit(n)
-
-
-def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the '.csv' files under ``folder``, recursively, in name order.
-
-    Only file names cross to the driver, never their content.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(path, True)
-    out = []
-    while it.hasNext():
-        p = it.next().getPath()
-        if p.getName().endswith(CSV_SUFFIX):
-            out.append(p.toString())
-    return sorted(out)
+        return spark.createDataFrame([], CSV_SCAN_SCHEMA)
+    lines = _with_places(_csv_text(spark, folder))
+    wanted = n + n // 10 + 1  # some lines are headers or blank
+    while True:
+        taken = lines.take(wanted)
+        records = parse_telemetry_lines(_numbered(spark.createDataFrame(taken, lines.schema), _root_path(spark, folder))).limit(n)
+        if len(taken) < wanted or records.count() == n:
+            return records
+        wanted *= 2
 
 
 # ---------------------------------------------------------------- checks

@@ -103,6 +103,28 @@ def test_preview_limits_and_missing_folder(spark, tmp_folder):
     assert empty.count() == 0 and len(empty.columns) == 8
 
 
+def test_preview_reads_only_the_beginning(spark, tmp_folder):
+    """One made-up file of 60 MB, of which 500 records are asked for."""
+    body = "\n".join(f"1,7,1,{i * 1000},0,0,{i % 50},1,0,5" for i in range(2_000_000))
+    write(tmp_folder, "big.csv", HEADER + "\n" + body)
+    storage = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = storage.getLong("bytesRead")
+    got = csv_telemetry.preview_telemetry(spark, tmp_folder, 500).collect()
+    assert storage.getLong("bytesRead") - before < os.path.getsize(os.path.join(tmp_folder, "big.csv")) / 20
+    assert sorted(r["line_no"] for r in got) == list(range(2, 502))
+    assert all(r["ts_ms"] == (r["line_no"] - 2) * 1000 for r in got)
+
+
+def test_preview_rows_are_rows_of_the_scan(spark, tmp_folder):
+    """Many small files, some with made-up blank lines, and fewer records than asked for."""
+    for i in range(30):
+        write(tmp_folder, f"{i % 3}/{i}.csv", HEADER + "\n" + "\n\n\n".join(f"1,{i},1,{j},0,0,5,1,0,5" for j in range(i)))
+    everything = rows(csv_telemetry.scan_telemetry(spark, tmp_folder))
+    assert rows(csv_telemetry.preview_telemetry(spark, tmp_folder)) == everything
+    some = rows(csv_telemetry.preview_telemetry(spark, tmp_folder, 100))
+    assert len(set(some)) == 100 and set(some) <= set(everything)
+
+
 def test_profile_job_rerun_gives_same_table(spark, tmp_folder):
     write(tmp_folder, "up/a.csv", HEADER + "\n1,7,1,0,0,0,10,1,0,5\n1,7,1,1000,0,0,20,2,0,6\n1,7,1,1000,0,0,5,2,0,6\n1,7,1,2000,0,0,5,2,0,6\n")
     out = os.path.join(tmp_folder, "profiles")
