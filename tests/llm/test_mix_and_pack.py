@@ -82,7 +82,7 @@ def test_copies_are_unbiased():
 
 
 def test_every_word_is_packed_once(spark, monkeypatch):
-    monkeypatch.setattr(packing, "SHARD_DOCS", 500)
+    monkeypatch.setattr(packing, "SHARD_WORDS", 20_000)
     lengths = (16, 64, 256)
     rows = corpus(2500)
     found = packing.pack_sequences(spark.createDataFrame(rows, SCHEMA), lengths).collect()
@@ -108,6 +108,32 @@ def test_every_word_is_packed_once(spark, monkeypatch):
     assert waste < 0.02 * sum(r.n_words for r in found)
 
 
+def test_lengths_are_chosen_for_the_pieces_to_come():
+    cost = lambda sizes, lengths: sum(map(packing.sequence_cost, packing.pack(sizes, lengths)[2]))
+    # Two made-up sets: pieces that fill the smaller length, and pairs that fill the larger one.
+    assert packing.pack([500] * 4, (512, 2048))[2] == [2048]
+    assert packing.pack([500], (512, 2048))[2] == [512]
+    assert sorted(packing.pack([1500, 1020, 1020, 548], (1024, 2048))[2]) == [2048, 2048]
+    assert sorted(packing.pack([1000] * 3, (1024, 2048))[2]) == [1024, 2048]
+    rng = random.Random(8)
+    for _ in range(30):
+        sizes = sorted((min(4096, int(rng.paretovariate(0.9) * 60)) for _ in range(400)), reverse=True)
+        assert cost(sizes, packing.LENGTHS) <= 1.01 * min(cost(sizes, (c, 4096)) for c in packing.LENGTHS)
+
+
+def test_texts_come_back_from_sequences(spark):
+    texts = ["one  two\nthree ", " a b\tc d e f g\n\nh i j ", None, "", " ", "x", "x"]
+    docs = spark.createDataFrame([(i // 2, t, "s", 1, "q") for i, t in enumerate(texts)], SCHEMA)
+    found = packing.training_sequences(docs, (2, 4)).collect()
+    pieces = defaultdict(list)
+    for r in found:
+        assert r.sequence_words == len(r.text.split()) == sum(p.n_words for p in r.pieces) <= r.sequence_length
+        for p in r.pieces:
+            pieces[p.doc_id, p.row].append((p.first_word, r.text.split()[p.position : p.position + p.n_words]))
+    rebuilt = sorted([w for _, part in sorted(parts) for w in part] for parts in pieces.values())
+    assert rebuilt == sorted(t.split() for t in texts if t and t.split())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert source_mix.mix_sources(none).count() == 0

@@ -37,8 +37,9 @@ def words(text):
     return (text or "").encode().split()
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeats_equal_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,common", [(1, 20_000), (2, 20_000), (1, 300), (2, 1)])
+def test_repeats_equal_brute_force(spark, monkeypatch, seed, common):
+    monkeypatch.setattr(substring_dedup, "COMMON", common)
     length, rows = 12, corpus(seed)
     first = {}
     for i, t, *_ in rows:
