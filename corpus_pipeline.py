@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that its predecessor kept and the folder
 of the other tables.  ``run`` stores every stage's result in the session's shared
 folder, so a later stage starts from files, also after executors are lost.
+
+Every stage takes any rows: null and empty texts count as texts without words and end up in
+no sequence, repeated rows as near copies of which one stays, and an empty table gives an
+empty table.  Columns other than those of documents are left behind.
 """
 
 from __future__ import annotations
@@ -43,8 +47,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every word in a training sequence of one of the permitted lengths."""
-    return packing.pack_sequences(docs)
+    """Place every word in a training sequence of one of the permitted lengths.
+
+    One row per sequence with its text; ``pieces`` names the documents in it."""
+    return packing.training_sequences(docs)
 
 
 STAGES = [
