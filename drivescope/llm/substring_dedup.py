@@ -16,6 +16,8 @@ from drivescope.llm.tables import stored
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LENGTH = 50
 SEED_WORDS = 12
+#: Anchors with more than one in this many of all occurrences are common; so fewer than this many are.
+COMMON = 20_000
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,6 +61,25 @@ def _seeds(length: int, seed_words: int):
     return run
 
 
+def _maximal_repeats(around: np.ndarray, earliest: np.ndarray):
+    """Runs of neighbouring anchors that all have common surroundings seen in an earlier document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, key, here, first, windows = (c.to_numpy() for c in batch.columns)
+            at = np.minimum(np.searchsorted(around, here), len(around) - 1)
+            covered = np.flatnonzero((around[at] == here) & (doc > earliest[at]))
+            if not len(covered):
+                continue
+            doc, key, first, windows = doc[covered], key[covered], first[covered], windows[covered]
+            goes_on = (doc[1:] == doc[:-1]) & (key[1:] == key[:-1]) & (first[1:] == first[:-1] + windows[:-1])
+            start = np.flatnonzero(np.append(True, ~goes_on))
+            columns = [doc[start], key[start], first[start], np.add.reduceat(windows, start, dtype=np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "text_key", "first", "windows"])
+
+    return run
+
+
 def _windows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,6 +153,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
     where surroundings differ, the ends of maximal repeats, are single windows
     compared, once for each different surrounding.  No pairs of documents are made,
     so the work grows with the text even if one passage is in a third of all documents.
+    The surroundings of such passages are few; every task has a list of them and joins
+    neighbouring ones into maximal repeats where it reads them, one row for each.
     """
     carried = F.struct(*[F.col(c) for c in carry]) if carry else F.struct(F.lit(None).cast("string").alias("none"))
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", carried.alias("carried"))
@@ -143,13 +166,23 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
         ),
         "seeds",
     )
-    by_surrounding = seeds.groupBy("seed", "around").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    by_surrounding = seeds.groupBy("seed", "around").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("times"))
     by_seed = by_surrounding.groupBy("seed").agg(
         F.min("earliest").alias("first_doc"), F.max("latest").alias("last_doc"), (F.count("*") > 1).alias("mixed")
     )
-    useful = by_surrounding.join(by_seed.where("first_doc < last_doc").select("seed", "mixed"), "seed").drop("latest")
+    useful = stored(by_surrounding.join(by_seed.where("first_doc < last_doc").select("seed", "mixed"), "seed").drop("latest"), "surroundings")
     run = ["doc_id", "text_key", "seed", "first", "windows"]
-    shared = seeds.join(useful, ["seed", "around"]).where("mixed or doc_id > earliest")
+    common = useful.where(F.col("times") > seeds.count() / COMMON).select("seed", "around", "earliest")
+    known = np.array([(r["around"], r["earliest"]) for r in common.collect()], np.int64).reshape(-1, 2)
+    repeats = []
+    rest = seeds
+    if len(known):
+        known = known[np.argsort(known[:, 0])]
+        found = seeds.select("doc_id", "text_key", "around", "first", "windows")
+        repeats.append(found.mapInArrow(_maximal_repeats(known[:, 0], known[:, 1]), f"{key}, first int, windows int"))
+        same = [F.col(f"s.{c}") == F.col(f"c.{c}") for c in ("seed", "around")]
+        rest = seeds.alias("s").join(F.broadcast(common.alias("c")), [*same, F.col("s.doc_id") > F.col("c.earliest")], "left_anti")
+    shared = rest.join(useful.drop("times"), ["seed", "around"]).where("mixed or doc_id > earliest")
     shared = stored(shared.select(*run, "earliest"), "shared-seeds")
 
     text = keyed.select("doc_id", "text_key", "text", "carried")
@@ -161,10 +194,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
         "windows",
     )
     by_window = windows.groupBy("seed", "window").agg(F.min("doc_id").alias("earliest"))
-    covered = (
-        shared.where("doc_id > earliest").select(run)
-        .union(windows.join(by_window, ["seed", "window"]).where("doc_id > earliest").select("doc_id", "text_key", "seed", "first", F.lit(1).alias("windows")))
-    )
+    span = ["doc_id", "text_key", "first", "windows"]
+    covered = shared.where("doc_id > earliest").select(span)
+    for more in (windows.join(by_window, ["seed", "window"]).where("doc_id > earliest").withColumn("windows", F.lit(1)), *repeats):
+        covered = covered.union(more.select(span))
     covered = covered.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
     out = f"doc_id long, n_words long, n_removed long, kept_text string, carried {docs.schema['carried'].dataType.simpleString()}"
     none = docs.where("doc_id is null").withColumn("runs", F.lit(None).cast("array<struct<first:int,windows:int>>"))
