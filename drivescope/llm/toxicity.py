@@ -49,20 +49,42 @@ class Machine:
         return float(_sigmoid(self.bias + self.weight[hit].sum() + pairs))
 
 
+def _surprising(count: np.ndarray, toxic: np.ndarray, share: float, spreads: float, least_docs: int) -> np.ndarray:
+    """Where the toxic part of ``count`` documents is further from ``share`` than chance explains."""
+    off = np.abs(toxic - count * share) >= spreads * np.sqrt(count * share * (1 - share))
+    return off & (count >= least_docs)
+
+
 def informative(
     docs: list[np.ndarray], label: np.ndarray, spreads: float = 5.0, least_docs: int = 5, doubt: float = 20.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Terms whose documents have another share of toxic ones than chance explains.
 
-    With each comes its log odds, as if ``doubt`` more documents of the usual share had it.
+    Among the documents of each such term the same question is asked again, with that term's
+    share as the usual one.  So a term that tells nothing by itself is kept if it does beside
+    another.  With each term come its log odds, as if ``doubt`` more documents of the usual
+    share had it.
     """
     flat = np.concatenate([*docs, np.zeros(0, np.int64)])
     known, code = np.unique(flat, return_inverse=True)
-    each = np.repeat(label, [len(d) for d in docs])
-    count, toxic = np.bincount(code, minlength=len(known)), np.bincount(code, each, len(known))
+    ends = np.cumsum([0, *map(len, docs)])
+    doc = np.repeat(np.arange(len(docs)), np.diff(ends))
+    count, toxic = np.bincount(code, minlength=len(known)), np.bincount(code, label[doc], len(known))
     share = label.mean()
-    off = np.abs(toxic - count * share) >= spreads * np.sqrt(count * share * (1 - share))
-    keep = off & (count >= least_docs)
+    keep = _surprising(count, toxic, share, spreads, least_docs)
+    beside = np.zeros(len(known), bool)
+    by_term = np.argsort(code, kind="stable")
+    places = np.cumsum(np.append(0, count))
+    for term in np.flatnonzero(keep):
+        having = doc[by_term[places[term] : places[term + 1]]]
+        its = float(label[having].mean())
+        if not 0 < its < 1:
+            continue  # no other term can change what is always so
+        others = np.concatenate([code[ends[d] : ends[d + 1]] for d in having])
+        several, each = np.unique(others, return_counts=True)
+        bad = np.bincount(np.searchsorted(several, others), np.repeat(label[having], np.diff(ends)[having]), len(several))
+        beside[several[_surprising(each, bad, its, spreads, 4 * least_docs)]] = True
+    keep |= beside
     odds = np.log((toxic + doubt * share) / (count - toxic + doubt * (1 - share))) - np.log(share / (1 - share))
     return known[keep], odds[keep]
 
@@ -118,9 +140,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = F.broadcast(bounded_sample(labels, "doc_id", sample_docs))
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "toxic", "text")
-    found: dict[bytes, int] = {}  # copies count once
-    for r in rows.mapInArrow(_terms, "toxic int, terms binary").collect():
-        found[bytes(r.terms)] = max(r.toxic, found.get(bytes(r.terms), 0))
+    once = rows.mapInArrow(_terms, "toxic int, terms binary").groupBy("terms").agg(F.max("toxic").alias("toxic"))  # copies count once
+    found = {bytes(r.terms): r.toxic for r in once.collect()}
     texts = sorted(found)
     return fit([np.frombuffer(t, np.int32).astype(np.int64) for t in texts], np.array([float(found[t] > 0) for t in texts]))
 
@@ -142,7 +163,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, least
     holds are used.  The whole text counts, each word once: terms add their weights, and
     pairs of terms add what their factors have in common, so that an insult beside
     those it is aimed at can weigh more than both.  Null and empty texts get the score of
-    a text without known terms.  Other columns are not read.
+    a text without known terms, repeated rows the same score each.  Other columns are not read.
     """
     machine = learn(docs, labels.select("doc_id", "toxic").where(learn_from))
     scored = docs.select("doc_id", "text").mapInArrow(_score(machine), "doc_id long, score double")

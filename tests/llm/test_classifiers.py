@@ -67,6 +67,20 @@ def test_pairs_of_terms_that_weigh_more_than_their_parts():
     assert np.log(both / (1 - both)) > linear
 
 
+def test_a_mention_that_tells_nothing_by_itself():
+    """Made-up hashes: insult 1 is toxic beside mention 2 only, which is as often toxic as any term."""
+    rng = np.random.default_rng(5)
+    docs, label = [], []
+    for _ in range(6000):
+        insult, mention, other = (rng.random(3) < (0.08, 0.3, 0.087)).tolist()
+        found = [1] * insult + [2] * mention + [3] * (other and not insult and not mention)
+        docs.append(np.unique([*found, *rng.integers(10, 800, 20)]))
+        label.append(float((insult and mention) or 3 in found))
+    machine = toxicity.fit(docs, np.array(label))
+    insult, mention, both = (machine.score(np.array(x)) for x in ([1], [2], [1, 2]))
+    assert both > 0.9 and max(insult, mention) < 0.1
+
+
 def test_quality_of_documents_not_learned_from(spark, sf001, docs):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").alias("labels")
     found = quality.score_quality(docs, labels.where("doc_id % 4 <> 2"))
@@ -87,6 +101,8 @@ def test_views_teach_each_other():
     label = np.where(np.arange(4000) < 200, y, np.nan)
     accuracy = [((quality.co_train(clear, faint, label, rounds=k).metadata.logit(faint) > 0) == (y > 0)).mean() for k in (0, 4)]
     assert accuracy[1] > accuracy[0]
+    accuracy = [((quality.co_train(faint, clear, label, rounds=k).text.logit(faint) > 0) == (y > 0)).mean() for k in (0, 4)]
+    assert accuracy[1] > accuracy[0]
 
 
 def test_folds(spark):
