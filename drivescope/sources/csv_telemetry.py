@@ -127,7 +127,7 @@ def header_table(lines: DataFrame) -> DataFrame:
     raw = _strip_line(F.col("line"))
     has_bom = raw.startswith(BOM)
     clean = F.when(has_bom, F.substring(raw, 2, 1 << 30)).otherwise(raw)
-    names = F.transform(F.split(clean, ","), lambda x: F.trim(F.regexp_replace(x, '^"|"$', "")))
+    names = F.transform(F.split(clean, FIELD_SEPARATOR), lambda x: F.trim(F.regexp_replace(x, '^"|"$', "")))
     return head.select("file_name", has_bom.alias("has_bom"), names.alias("names"))
 
 

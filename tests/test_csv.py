@@ -158,3 +158,12 @@ def test_open_quotes_odd_numbers_and_file_names(spark, tmp_folder):
     got = rows(csv_telemetry.parse_telemetry_lines(lines).select("file_name", "ts_ms", "speed_kmh", "out_temp_c", "maf_gps"))
     name = "my trip é+1.csv"
     assert got == [(name, 0, 10.5, 5.0, 1.0), (name, 1, 11.0, 5.0, 2.0), (name, 2, None, None, None), (name, 3, 0.5, -2.0, 10.0)]
+
+
+def test_comma_in_a_quoted_column_name(spark):
+    """A made-up header whose first name has a comma in it."""
+    lines = [("a.csv", 1, '"Notes, free",VehId,"Trip",Timestampms,Vehicle_Speed_km_per_h,OAT_DegC,MAF_g_per_sec'), ("a.csv", 2, '"x, y",7,1,5,10,4,3')]
+    table = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    assert rows(csv_telemetry.parse_telemetry_lines(table)) == [("a.csv", 2, 7, 1, 5, 10.0, 4.0, 3.0)]
+    audit = csv_telemetry.csv_file_audit(table).first()
+    assert (audit["missing_columns"], audit["short_records"]) == ("", 0)
