@@ -14,7 +14,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivescope.operators import audit, energy_model, hotspots, profiles, reports, scenarios, steps, stored, styles, trips
+from drivescope.operators import (
+    audit,
+    energy_model,
+    hotspots,
+    lost_trips,
+    manoeuvres,
+    profiles,
+    reports,
+    scenarios,
+    speed_faults,
+    steps,
+    stored,
+    styles,
+    trips,
+)
 from drivescope.session import new_location
 from drivescope.sources import csv_telemetry, profile_store
 from drivescope.streaming.profile_history import ProfileHistory
@@ -442,3 +456,51 @@ def energy_model_evaluation_job(spark: SparkSession, tables: str) -> DataFrame:
     path = new_location(spark, "held-out-predictions")
     energy_model.held_out_predictions(stored_profiles(spark, tables)).write.parquet(path)
     return energy_model.fold_errors(spark.read.parquet(path))
+
+
+def driving_manoeuvres(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard accelerations and brakings as whole manoeuvres, however many samples each has."""
+    return manoeuvres.driving_manoeuvres(steps.flagged_steps(telemetry(spark, tables)))
+
+
+def driving_risk_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard manoeuvres per 100 km of each vehicle, relative to the fleet.
+
+    Kept steps are stored first, as both distances and manoeuvres come from them."""
+    folder = new_location(spark, "driving-risk")
+    kept = steps.flagged_steps(telemetry(spark, tables)).where("vehicle_id is not null")
+    kept.drop("sample_id", "received_at", "out_temp_c", "maf_gps", "delta_v_mps").write.parquet(f"{folder}/steps")
+    manoeuvres.manoeuvres_and_distance(spark.read.parquet(f"{folder}/steps")).write.parquet(f"{folder}/vehicles")
+    return manoeuvres.relative_risk(spark.read.parquet(f"{folder}/vehicles"))
+
+
+def trip_recovery_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips found in samples without a trip number.
+
+    Also writes the telemetry with these trips under new ids, and vehicle profiles built from it."""
+    tel = telemetry(spark, tables)
+    folder = new_location(spark, "recovered-trips")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    parts = written(lost_trips.trip_parts(tel), "parts")
+    found = written(lost_trips.recovered_trips(tel, parts), "trips")
+    ids = written(lost_trips.new_trip_ids(found, tel), "ids")
+    whole = written(lost_trips.with_recovered_trips(tel, parts, ids), "telemetry")
+    profile_store.write_profiles(profiles.vehicle_profiles(whole), f"{folder}/profiles", files=None)
+    return found
+
+
+def speed_fault_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Events and style of each vehicle with and without stuck speed readings.
+
+    The stuck readings go to a quarantine table, the clean profiles to one of their own."""
+    tel = telemetry(spark, tables)
+    folder = new_location(spark, "speed-faults")
+    tel.where(speed_faults.is_stuck()).write.parquet(f"{folder}/quarantine")
+    profile_store.write_profiles(profiles.vehicle_profiles(tel), f"{folder}/raw-profiles", files=None)
+    profile_store.write_profiles(profiles.vehicle_profiles(tel.where(~speed_faults.is_stuck())), f"{folder}/clean-profiles", files=None)
+    raw, clean = (profile_store.read_profiles(spark, f"{folder}/{name}-profiles") for name in ("raw", "clean"))
+    return speed_faults.effect_of_stuck_readings(spark.read.parquet(f"{folder}/quarantine"), raw, clean)

@@ -25,19 +25,18 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in map(_norm, row))
 
 
 def diff(a, b, rel=1e-9):
     """None when the two row lists hold the same rows (doubles within rel)."""
     if len(a) != len(b):
         return f"{len(a)} rows != {len(b)} rows"
-    sa = sorted((tuple(_norm(v) for v in r) for r in a), key=_key)
-    sb = sorted((tuple(_norm(v) for v in r) for r in b), key=_key)
+    sa, sb = sorted(a, key=_key), sorted(b, key=_key)
     for x, y in zip(sa, sb):
         for u, v in zip(x, y):
             if isinstance(u, float) and isinstance(v, float):
-                if not math.isclose(u, v, rel_tol=rel, abs_tol=1e-6):
+                if not (math.isclose(u, v, rel_tol=rel, abs_tol=1e-6) or math.isnan(u) and math.isnan(v)):
                     return f"{x} != {y}"
             elif u != v:
                 return f"{x} != {y}"
