@@ -18,14 +18,25 @@ CHUNK_BYTES = 4096
 #: Short matches count, so that a language's endings and small words do.
 CODER = {"min_match": 4, "strategy": zstandard.STRATEGY_LAZY, "window_log": 17, "hash_log": 15, "chain_log": 15, "search_log": 4}
 NONE = "und"
+#: Letters of scripts that are written without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 _LETTERS = bytes(i if i > 127 or chr(i).isalpha() else 32 for i in range(256))
 
 
+def terms(text: Column) -> Column:
+    """What a dictionary may hold of a text, once each: its words and word pairs, and sequences
+    of two to four letters where words aren't set apart.  Very long words count in pieces."""
+    text = F.lower(text)
+    words = F.regexp_extract_all(F.regexp_replace(text, UNSPACED, " "), F.lit(r"[^\x20\x09-\x0D]{1,40}"), F.lit(0))
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
+    sequences = [F.regexp_extract_all(text, F.lit(f"(?=({UNSPACED}{{{n}}}))"), F.lit(1)) for n in (2, 3, 4)]
+    return F.array_distinct(F.concat(words, pairs, *sequences))
+
+
 def dictionaries(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang`` of ``docs(doc_id, text, lang)``.
 
-    It holds the words and word pairs that most of the language's documents use,
-    most frequent last, without those that are as frequent in another language.
+    It holds the ``terms`` that most of the language's documents use, most frequent last, without those that are as frequent in another language.
     Up to ``sample_docs`` documents of each language are read for it.
     """
     ids = docs.where("lang is not null and text is not null").select("doc_id", "lang")
@@ -35,12 +46,8 @@ def dictionaries(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, size: int = DI
     ids = ids.join(F.broadcast(ids.groupBy("lang").count()), "lang").where(low).select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs).select("doc_id", "lang")
-    words = F.array_remove(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    terms = docs.select("doc_id", "lang", "text").join(ids, ["doc_id", "lang"]).select(
-        "lang", F.explode(F.array_distinct(F.concat(words, pairs))).alias("term")
-    )
-    counts = terms.where("length(term) < 64").groupBy("lang", "term").agg(F.count("*").alias("docs"))
+    found_terms = docs.select("doc_id", "lang", "text").join(ids, ["doc_id", "lang"]).select("lang", F.explode(terms(F.col("text"))).alias("term"))
+    counts = found_terms.groupBy("lang", "term").agg(F.count("*").alias("docs"))
     totals = stored(ids.groupBy("lang").agg(F.count("*").alias("all_docs")), "languages")
     shares = counts.join(totals, "lang").withColumn("share", F.col("docs") / F.col("all_docs"))
     best = F.max("share").over(Window.partitionBy("term"))

@@ -1,5 +1,6 @@
 """Language, toxicity and quality classifiers: held-out accuracy and odd rows."""
 
+import random
 from zlib import crc32
 
 import numpy as np
@@ -108,3 +109,18 @@ def test_views_teach_each_other():
 def test_folds(spark):
     rows = spark.createDataFrame([(0,), (7,), (None,)], "doc_id long").select(queries._fold(3)).collect()
     assert [r[0] for r in rows] == [crc32(b"0") % 3, crc32(b"7") % 3, 0]
+
+
+def test_languages_written_without_spaces(spark):
+    """Made-up sentences from a few phrases of each language, also where no whole sentence repeats."""
+    phrases = {
+        "zh": "我们今天 去学校 学习中文 他喜欢 喝茶 和看书 这个城市 非常漂亮 天气很好 中国的 朋友们 都来了 因为工作 没有时间 现在可以 开始了".split(),
+        "ja": "私たちは 今日学校へ 行きます 日本語を 勉強します 彼はお茶を 飲むのが 好きです この町は とても美しい 天気が良い 友達が みんな来ました 仕事なので 時間がありません".split(),
+        "th": "วันนี้เรา ไปโรงเรียน เรียนภาษาไทย เขาชอบ ดื่มชา และอ่านหนังสือ เมืองนี้ สวยมาก อากาศดี เพื่อนๆ มาแล้ว".split(),
+        "en": [w + " " for w in "today we go to school and learn the language he likes tea with his friends because it is good".split()],
+    }
+    rng = random.Random(4)
+    rows = [(i, "".join(rng.choices(phrases[lang], k=12)) + "。", lang) for i, lang in enumerate(sorted(phrases) * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify(docs, F.col("doc_id") % 3 != 1).join(docs, "doc_id").where("doc_id % 3 = 1")
+    assert found.where("lang <> lang_pred").count() == 0
