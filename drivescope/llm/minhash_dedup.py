@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from drivescope.llm import words as W
 from drivescope.llm.components import components
-from drivescope.llm.tables import groups, in_block_pairs, stored
+from drivescope.llm.tables import groups, stored
 
 BANDS, ROWS = 32, 4
 BLOCK_SHINGLES = 200_000
@@ -70,11 +70,12 @@ def _compare(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
         for table in groups(batches, ["leader", "left_block", "right_block"]):
-            ids, block = table.column("doc_id").to_numpy(), table.column("block").to_numpy()
-            if len(ids) < 2:
-                continue
             sets = [shingles(t, size) for t in table.column("text").cast(pa.binary()).to_pylist()]
-            top = _joined(ids, block, sets, percent)
+            some = np.flatnonzero([len(s) > 0 for s in sets])
+            ids, block, left, right = (table.column(c).to_numpy()[some] for c in ("doc_id", "block", "left_block", "right_block"))
+            if len(ids) < 2 or (left[0] != right[0] and block.min() == block.max()):
+                continue
+            top = _joined(ids, block, [sets[i] for i in some], percent)
             linked = ids != top
             a.append(ids[linked])
             b.append(top[linked])
@@ -103,18 +104,23 @@ def _joined(ids: np.ndarray, block: np.ndarray, sets: list[np.ndarray], percent:
             i = top[i]
         return i
 
-    for i in range(len(order) - 1):
-        end = int(np.searchsorted(sizes, sizes[i] * 100 / percent, "right"))  # larger sets share too little
-        if end <= i + 1:
+    asking = range(len(order) - 1)
+    if two_blocks:  # the block with fewer members asks, the other one answers
+        asking = np.flatnonzero(side == min(np.unique(side), key=lambda b: (side == b).sum()))
+    for i in asking:
+        # Sets that are much smaller or larger share too little.
+        start = int(np.searchsorted(sizes, sizes[i] * percent / 100)) if two_blocks else i + 1
+        end = int(np.searchsorted(sizes, sizes[i] * 100 / percent, "right"))
+        if end <= start:
             continue
         own[code[starts[i] : starts[i + 1]]] = True
-        common = np.add.reduceat(own[code[starts[i + 1] : starts[end]]], starts[i + 1 : end] - starts[i + 1], dtype=np.int64)
+        common = np.add.reduceat(own[code[starts[start] : starts[end]]], starts[start:end] - starts[start], dtype=np.int64)
         own[code[starts[i] : starts[i + 1]]] = False
-        linked = 100 * common >= percent * (sizes[i] + sizes[i + 1 : end] - common)
+        linked = 100 * common >= percent * (sizes[i] + sizes[start:end] - common)
         if two_blocks:
-            linked &= side[i + 1 : end] != side[i]
-        for j in np.flatnonzero(linked) + i + 1:
-            x, y = root(i), root(int(j))
+            linked &= side[start:end] != side[i]
+        for j in np.flatnonzero(linked) + start:
+            x, y = root(int(i)), root(int(j))
             if ids[order[x]] > ids[order[y]]:
                 x, y = y, x
             top[y] = x
@@ -123,6 +129,37 @@ def _joined(ids: np.ndarray, block: np.ndarray, sets: list[np.ndarray], percent:
     return out
 
 
+def _meet(members: DataFrame, limit: int) -> DataFrame:
+    """Deal the members of each leader so that those marked ``few`` meet all others, and each other.
+
+    Few and others go to blocks of about ``limit`` shingles of their own.  Rows with equal
+    leader, left and right block belong to one comparison, of a block with itself or of two.
+    Two blocks of others never meet, so with few of the few the rows grow in proportion.
+    """
+    blocks = lambda which: F.coalesce(F.ceil(F.sum(F.when(which, F.col("n_shingles"))) / F.lit(float(limit))), F.lit(0)).cast("int")
+    few = F.col("few")
+    sizes = members.groupBy("leader").agg(blocks(few).alias("f"), blocks(~few).alias("o")).where("f > 0")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.greatest(F.col(n), F.lit(1))).cast("int")
+    return (
+        members.join(sizes, "leader")
+        .withColumn("block", F.when(few, own("f")).otherwise(F.col("f") + own("o")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(few, F.col("f") + F.col("o")).otherwise(F.col("f")) - 1)))
+        .select("doc_id", "leader", "block", F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block"))
+    )
+
+
+def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links of the ``few`` with the other members of their leaders: at most one a member and comparison."""
+    comparison = ["leader", "left_block", "right_block"]
+    return (
+        docs.where("doc_id is not null").select("doc_id", "text")
+        .join(_meet(members, BLOCK_SHINGLES).hint("merge"), "doc_id")
+        .repartition(*comparison)
+        .sortWithinPartitions(*comparison)
+        .mapInArrow(_compare(size, percent), "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles agree to ``percent`` or more.
 
@@ -137,9 +174,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Texts with equal shingle sets are one class from the start.  Class members share
     bands of a similarity sketch (32 bands of 4 coordinates miss a pair at 0.8 once in
-    twenty million) with the class of smallest id in a bucket, its leader.  All
-    classes that follow one leader are compared on their full sets, in pairs of
-    blocks of bounded size, and each comparison returns at most one link a class.
+    twenty million) with the class of smallest id in a bucket, its leader.  Full sets
+    decide, in two steps: all classes are compared with their leaders first.  Those that
+    links now join to a leader need no links among themselves, so only the rest is
+    compared with all that follow the same leader.  A large group of copies costs
+    its size, not its square, unless many members are unlike their leader.
     """
     sketches = stored(
         docs.select("doc_id", "text").mapInArrow(
@@ -155,16 +194,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     followers = bands.join(leaders.drop("last"), "band").select("leader", "doc_id").distinct()
     weights = firsts.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     followers = stored(followers.join(weights, "doc_id"), "followers")
-    dealt = in_block_pairs(followers, "leader", "doc_id", "n_shingles", BLOCK_SHINGLES)
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
-    links = (
-        texts.join(dealt.select("doc_id", "leader", "block", "left_block", "right_block").hint("merge"), "doc_id")
-        .repartition("leader", "left_block", "right_block")
-        .sortWithinPartitions("leader", "left_block", "right_block")
-        .mapInArrow(_compare(shingle_words, percent), "a long, b long")
-    )
     copies = sets.join(classes.where("first < last"), "same").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    found = components(links.union(copies))
+    near = _links(docs, followers.withColumn("few", F.col("doc_id") == F.col("leader")), shingle_words, percent)
+    found = components(near.union(copies))
+    joined_to = lambda c: F.coalesce(f"{c}_group", c)
+    named = followers.join(found.toDF("doc_id", "doc_id_group"), "doc_id", "left").join(found.toDF("leader", "leader_group"), "leader", "left")
+    apart = named.select("leader", "doc_id", "n_shingles", (joined_to("doc_id") != joined_to("leader")).alias("few"))
+    apart = stored(apart, "apart")
+    if not apart.where("few").isEmpty():
+        found = components(_links(docs, apart, shingle_words, percent).union(found))
     component = F.coalesce("component", "doc_id")
     return sketches.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")

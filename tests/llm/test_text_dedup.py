@@ -101,3 +101,29 @@ def test_digest_of_words_kept(spark):
     found = substring_dedup.remove_repeats(spark.createDataFrame([(1, "a  b\nc", "", "", 0), (2, None, "", "", 0)], SCHEMA))
     got = {r.doc_id: r.h for r in found.select("doc_id", F.sha2("kept_text", 256).alias("h")).collect()}
     assert got == {1: hashlib.sha256(b"a b c").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
+def test_texts_that_drift_away_from_their_first_copy(spark, monkeypatch):
+    """Made-up texts, each with three more words changed, so that only neighbours are alike."""
+    monkeypatch.setattr(minhash_dedup, "BLOCK_SHINGLES", 300)
+    text, rows = [f"w{k}" for k in range(100)], []
+    for i in range(40):
+        for k in range(2):
+            text[(7 * i + 50 * k) % 100] = f"new{i}-{k}"
+        rows.append((i, " ".join(text)))
+    sets = [{tuple(t.split()[k : k + 4]) for k in range(97)} for _, t in rows]
+    group = list(range(40))
+    for _ in rows:
+        for i in range(40):
+            group[i] = min(group[j] for j in range(40) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]))
+    found = minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == group
+    assert group.count(0) > 2
+
+
+def test_a_large_group_of_copies_costs_its_size(spark):
+    dealt = []
+    for n in (1000, 4000):
+        members = spark.range(n).selectExpr("0L as leader", "id as doc_id", "100L as n_shingles", "id = 0 as few")
+        dealt.append(minhash_dedup._meet(members, 10_000).count())
+    assert dealt[1] < 4.2 * dealt[0] and dealt[0] < 1100
