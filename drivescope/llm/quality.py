@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drivescope.llm.tables import bounded_sample
+from drivescope.llm.tables import bounded_sample, stored
 
 SAMPLE_DOCS = 20_000
 SOURCES, LANGUAGES = 64, 16
@@ -104,69 +104,136 @@ class Views:
         return np.column_stack([_sigmoid(self.both.logit(logits)), _sigmoid(logits)])
 
 
+#: A view's classifier, and the regression that turns its logits into trusted chances.
+Judges = list[tuple[Logistic, Logistic]]
+
+
+def surest(x: np.ndarray, looks: int, judges: Judges, sure: float, most: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each view: the up to ``most`` rows it is surest are bad, and their chances, then the good ones.
+
+    The first ``looks`` columns of ``x`` are the text view, the others the metadata view."""
+    found = []
+    for (model, trust), view in zip(judges, (x[:, :looks], x[:, looks:])):
+        p = _sigmoid(trust.logit(model.logit(view)[:, None]))
+        order = np.argsort(p, kind="stable")
+        low, high = order[:most], order[::-1][:most]
+        low, high = low[p[low] <= 1 - sure], high[p[high] >= sure]
+        found.append((x[low], p[low], x[high], p[high]))
+    return found
+
+
 def co_train(
-    text: np.ndarray, metadata: np.ndarray, label: np.ndarray, rounds: int = 4, sure: float = 0.95, most: int = 500
+    text: np.ndarray,
+    metadata: np.ndarray,
+    label: np.ndarray,
+    rounds: int = 4,
+    sure: float = 0.95,
+    most: int = 500,
+    search: Callable[[Judges, float, int], list] | None = None,
 ) -> Views:
-    """Train both views on labelled rows (0 or 1) and on rows without a label (NaN).
-
-    A fifth of the labelled rows is kept out for calibration.  In each round either
-    view labels up to ``most`` more rows of each class that it is surest of, and after
-    calibration at least ``sure``, for the other, in the proportion of the labelled
-    classes; these count half.  A view that is never sure of one class so teaches nothing.  Then one more regression, on the
-    rows kept out, puts both views on one scale.  With labels of one class only, that
-    class's share is every score.
+    """Train both views on labelled rows (0 or 1) and on rows without a label.
+
+    The latter are those whose label is NaN, or whatever ``search`` finds; it takes and
+    returns the same as ``surest``.  A fifth of the labelled rows is kept out for
+    calibration.  In each round either view labels up to ``most`` more rows of each class
+    that it is surest of, and after calibration at least ``sure``, for the other, in the
+    proportion of the labelled classes; these count half.  A view that is never sure of one
+    class so teaches nothing.  Then one more regression, on the rows kept out, puts both
+    views on one scale.  With labels of one class only, that class's share is every score.
     """
-    known = np.flatnonzero(~np.isnan(label))
+    known, looks = np.flatnonzero(~np.isnan(label)), text.shape[1]
     if len(known) < 10 or len(set(label[known[::5]])) < 2 or len(set(np.delete(label[known], np.s_[::5]))) < 2:
         return Views(None, None, None, float(label[known].mean()) if len(known) else 1.0)
-    held, own, free = known[::5], np.delete(known, np.s_[::5]), np.flatnonzero(np.isnan(label))
+    if search is None:
+        free = np.column_stack([text, metadata])[np.isnan(label)]
+        search = lambda judges, sure, most: surest(free, looks, judges, sure, most)
+    held, own = known[::5], np.delete(known, np.s_[::5])
     odds = label[own].mean() / (1 - label[own].mean())
     views = (text, metadata)
-    given = [(np.zeros(0, np.int64), np.zeros(0))] * 2  # what the other view has labelled
+    given = [(x[:0], np.zeros(0)) for x in views]  # what the other view has labelled
     for k in range(rounds + 1):
-        models = []
-        for x, (rows, guess) in zip(views, given):
-            at, y = np.r_[own, rows], np.r_[label[own], guess]
-            models.append(Logistic.fit(x[at], y, np.r_[np.ones(len(own)), np.full(len(rows), 0.5)]))
-        if k == rounds or not len(free):
+        models = [
+            Logistic.fit(np.r_[x[own], rows], np.r_[label[own], guess], np.r_[np.ones(len(own)), np.full(len(rows), 0.5)])
+            for x, (rows, guess) in zip(views, given)
+        ]
+        if k == rounds:
             break
-        for v in (0, 1):
-            logit = models[v].logit(views[v])[:, None]
-            trust = Logistic.fit(logit[held], label[held], np.ones(len(held)), ridge=0.1)
-            p = _sigmoid(trust.logit(logit[free]))
-            order = np.argsort(p, kind="stable")
-            low, high = order[: most * (k + 1)], order[::-1][: most * (k + 1)]
-            low, high = low[p[low] <= 1 - sure], high[p[high] >= sure]
+        trust = [Logistic.fit(m.logit(x[held])[:, None], label[held], np.ones(len(held)), ridge=0.1) for m, x in zip(models, views)]
+        for v, (low, _, high, _) in enumerate(search(list(zip(models, trust)), sure, most * (k + 1))):
             low, high = low[: round(len(high) / odds)], high[: round(len(low) * odds)]
-            given[1 - v] = (free[np.r_[low, high]], np.r_[np.zeros(len(low)), np.ones(len(high))])
+            taught = np.r_[low, high]
+            given[1 - v] = (taught[:, looks:] if v == 0 else taught[:, :looks], np.r_[np.zeros(len(low)), np.ones(len(high))])
     logits = np.column_stack([m.logit(x[held]) for m, x in zip(models, views)])
     both = Logistic.fit(logits, label[held], np.ones(len(held)), ridge=0.1)
     return Views(models[0], models[1], both, float(label[known].mean()))
 
 
+def _looks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        looks = pa.array([text_view(t).tobytes() for t in batch.column("text").to_pylist()], pa.binary())
+        kept = ["doc_id", "source", "lang", "n_chars"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), looks], names=[*kept, "look"])
+
+
+def looks_of(docs: DataFrame) -> DataFrame:
+    """What both views need of every document, stored: later steps don't read the texts again."""
+    columns = docs.select("doc_id", "text", "source", "lang", F.col("n_chars").cast("long").alias("n_chars"))
+    return stored(columns.mapInArrow(_looks, "doc_id long, source string, lang string, n_chars long, look binary"), "looks")
+
+
 def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    text = [text_view(t) for t in batch.column("text").to_pylist()]
+    if "look" in batch.schema.names:
+        text = np.frombuffer(b"".join(batch.column("look").to_pylist())).reshape(-1, LOOKS)
+    else:
+        text = np.array([text_view(t) for t in batch.column("text").to_pylist()]).reshape(-1, LOOKS)
     about = zip(*(batch.column(c).to_pylist() for c in ("source", "lang", "n_chars")))
-    return np.array(text).reshape(-1, LOOKS), np.array([metadata_view(*a) for a in about]).reshape(-1, FACTS)
+    return text, np.array([metadata_view(*a) for a in about]).reshape(-1, FACTS)
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [x.tobytes() for x in np.column_stack(_views(batch))] if batch.num_rows else []
-        yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.binary())], names=["quality", "x"])
+def _surest_rows(judges: Judges, sure: float, most: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for v, (low, p, high, q) in enumerate(surest(np.column_stack(_views(batch)), LOOKS, judges, sure, most)):
+                good = np.r_[np.zeros(len(low), bool), np.ones(len(high), bool)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(good), v, np.int32)), pa.array(good), pa.array(np.r_[p, 1 - q]), pa.array([x.tobytes() for x in np.r_[low, high]], pa.binary())],
+                    names=["view", "good", "doubt", "x"],
+                )
+
+    return run
+
 
+def _search(free: DataFrame) -> Callable[[Judges, float, int], list]:
+    """``surest`` over a table of any size; each task hands on only its own surest rows."""
+    best = Window.partitionBy("view", "good").orderBy("doubt", "x")
 
-def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Views:
-    """Co-train on about ``sample_docs`` labelled documents and as many without a label, at most."""
+    def search(judges: Judges, sure: float, most: int) -> list:
+        rows = free.mapInArrow(_surest_rows(judges, sure, most), "view int, good boolean, doubt double, x binary")
+        found = rows.withColumn("n", F.row_number().over(best)).where(F.col("n") <= most).collect()
+        found.sort(key=lambda r: r.n)
+        pick = lambda v, good: [r for r in found if r.view == v and r.good == good]
+        matrix = lambda rows: np.array([np.frombuffer(r.x) for r in rows]).reshape(-1, LOOKS + FACTS)
+        chance = lambda rows, good: np.array([1 - r.doubt if good else r.doubt for r in rows])
+        return [tuple(f for good in (False, True) for f in (matrix(pick(v, good)), chance(pick(v, good), good))) for v in (0, 1)]
+
+    return search
+
+
+def learn(looks: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Views:
+    """Co-train on about ``sample_docs`` labelled documents, at most, and on all without a label.
+
+    ``looks`` is the result of ``looks_of``.  Documents that look the same count once.
+    """
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    others = docs.select("doc_id").where("doc_id is not null").join(labels, "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int"))
-    chosen = F.broadcast(bounded_sample(labels, "doc_id", sample_docs).union(bounded_sample(others, "doc_id", sample_docs)))
-    rows = docs.select("doc_id", "text", "source", "lang", "n_chars").join(chosen, "doc_id").drop("doc_id")
-    found = {(bytes(r.x), r.quality) for r in rows.mapInArrow(_features, "quality int, x binary").collect()}  # copies count once
-    found = sorted(found, key=lambda r: (crc32(r[0]), r[0], r[1] is None, r[1]))
-    x = np.array([np.frombuffer(f) for f, _ in found]).reshape(-1, LOOKS + FACTS)
-    label = np.array([np.nan if q is None else float(q > 0) for _, q in found])
-    return co_train(x[:, :LOOKS], x[:, LOOKS:], label)
+    view = ["look", "source", "lang", "n_chars"]
+    free = stored(looks.where("doc_id is not null").join(labels, "doc_id", "left_anti").select(view).distinct(), "unlabelled")
+    known = looks.join(F.broadcast(bounded_sample(labels, "doc_id", sample_docs)), "doc_id").select(*view, "quality").distinct().toArrow()
+    rows = [np.column_stack(_views(b)) for b in known.to_batches() if b.num_rows]
+    x = np.concatenate(rows) if rows else np.zeros((0, LOOKS + FACTS))
+    label = np.array([float(q > 0) for q in known.column("quality").to_pylist()])
+    order = sorted(range(len(x)), key=lambda i: (crc32(x[i].tobytes()), x[i].tobytes(), label[i]))
+    x, label = x[order], label[order]
+    return co_train(x[:, :LOOKS], x[:, LOOKS:], label, search=_search(free))
 
 
 def _score(views: Views, least: float | None):
@@ -190,14 +257,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Dat
     ``labels(doc_id, quality)`` marks good documents with 1.  ``score`` is the
     probability of that mark from both views, ``kept`` whether it reaches ``least``.
     Nulls are values like any other in the metadata; null and empty texts look alike.
+    Repeated rows are scored alike and teach once.
     Without labels of both kinds every document gets the share of good ones, 1 if there
     are no labels at all.
     """
-    columns = docs.select("doc_id", "text", "source", "lang", "n_chars")
-    found = columns.mapInArrow(_score(learn(docs, labels), None), "doc_id long, score double, text_score double, metadata_score double")
+    looks = looks_of(docs)
+    found = looks.mapInArrow(_score(learn(looks, labels), None), "doc_id long, score double, text_score double, metadata_score double")
     return found.withColumn("kept", F.col("score") >= least)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that ``score_quality`` keeps, with all their columns."""
-    return docs.mapInArrow(_score(learn(docs, labels), least), docs.schema)
+    return docs.mapInArrow(_score(learn(looks_of(docs), labels), least), docs.schema)

@@ -124,3 +124,19 @@ def test_languages_written_without_spaces(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = language_id.identify(docs, F.col("doc_id") % 3 != 1).join(docs, "doc_id").where("doc_id % 3 = 1")
     assert found.where("lang <> lang_pred").count() == 0
+
+
+def test_surest_rows_of_a_table(spark):
+    """Found over partitions as in memory; the texts are made up, and copies of one count once."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["word", "Word", "1234", "$$", "a,"], k=rng.randrange(1, 30))) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "s", "en", len(t)) for i, t in enumerate(texts + texts[:1] * 50)], "doc_id long, text string, source string, lang string, n_chars long")
+    looks = np.array([np.r_[quality.text_view(t), quality.metadata_view("s", "en", len(t))] for t in sorted(set(texts))])
+    judge = lambda x: quality.Logistic(x.mean(axis=0), x.std(axis=0) + 1, np.linspace(-2, 2, x.shape[1] + 1))
+    trust = quality.Logistic(np.zeros(1), np.ones(1), np.array([0.0, 1.0]))
+    judges = [(judge(looks[:, : quality.LOOKS]), trust), (judge(looks[:, quality.LOOKS :]), trust)]
+    rows = quality.looks_of(docs).repartition(5).select("look", "source", "lang", "n_chars").distinct()
+    for found, expected in zip(quality._search(rows)(judges, 0.6, 20), quality.surest(looks, quality.LOOKS, judges, 0.6, 20)):
+        assert np.allclose(found[1], expected[1]) and np.allclose(found[3], expected[3])
+        assert found[0].shape == expected[0].shape and found[2].shape == expected[2].shape
+    assert len(expected[1]) + len(expected[3])
