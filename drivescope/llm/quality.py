@@ -16,6 +16,7 @@ from drivescope.llm.tables import bounded_sample, stored
 
 SAMPLE_DOCS = 20_000
 SOURCES, LANGUAGES = 64, 16
+PARTS = 64
 LOOKS, FACTS = 11, SOURCES + LANGUAGES + 2  # columns of the two views
 _COMMON = np.frombuffer(b".,;:'\"-()?", np.uint8)
 _SYMBOLS = np.frombuffer(b"!#$%&*+/<=>@[\\]^_`{|}~", np.uint8)
@@ -205,11 +206,14 @@ def _surest_rows(judges: Judges, sure: float, most: int):
 
 def _search(free: DataFrame) -> Callable[[Judges, float, int], list]:
     """``surest`` over a table of any size; each task hands on only its own surest rows."""
-    best = Window.partitionBy("view", "good").orderBy("doubt", "x")
+    best = lambda *groups: F.row_number().over(Window.partitionBy("view", "good", *groups).orderBy("doubt", "x"))
 
     def search(judges: Judges, sure: float, most: int) -> list:
         rows = free.mapInArrow(_surest_rows(judges, sure, most), "view int, good boolean, doubt double, x binary")
-        found = rows.withColumn("n", F.row_number().over(best)).where(F.col("n") <= most).collect()
+        # The surest of each part first, so that the last choice is among a fixed number of rows.
+        rows = rows.withColumn("part", F.pmod(F.xxhash64("x"), F.lit(PARTS)))
+        rows = rows.withColumn("n", best("part")).where(F.col("n") <= most)
+        found = rows.withColumn("n", best()).where(F.col("n") <= most).collect()
         found.sort(key=lambda r: r.n)
         pick = lambda v, good: [r for r in found if r.view == v and r.good == good]
         matrix = lambda rows: np.array([np.frombuffer(r.x) for r in rows]).reshape(-1, LOOKS + FACTS)
