@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from drivescope.operators import (
     audit,
     energy_model,
+    formula_fit,
     hotspots,
     lost_trips,
     manoeuvres,
@@ -504,3 +505,8 @@ def speed_fault_job(spark: SparkSession, tables: str) -> DataFrame:
     profile_store.write_profiles(profiles.vehicle_profiles(tel.where(~speed_faults.is_stuck())), f"{folder}/clean-profiles", files=None)
     raw, clean = (profile_store.read_profiles(spark, f"{folder}/{name}-profiles") for name in ("raw", "clean"))
     return speed_faults.effect_of_stuck_readings(spark.read.parquet(f"{folder}/quarantine"), raw, clean)
+
+
+def formula_calibration_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The consumption formula's weights as measured trips have them, beside those in use."""
+    return formula_fit.fit_formula(formula_fit.trip_conditions(steps.flagged_steps(telemetry(spark, tables))))

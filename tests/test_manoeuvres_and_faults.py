@@ -1,8 +1,9 @@
-"""Manoeuvres, recovered trips and stuck speeds on small made-up drives."""
+"""Manoeuvres, recovered trips, stuck speeds and the formula's weights on small made-up drives."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from drivescope.operators import lost_trips, manoeuvres, profiles, speed_faults, steps
+from drivescope.operators import formula_fit, lost_trips, manoeuvres, profiles, speed_faults, steps
 from tests.conftest import rows
 from tests.test_incremental import SCHEMA, made_up_telemetry
 
@@ -65,3 +66,29 @@ def test_stuck_speeds_make_a_vehicle_look_aggressive(spark):
     got = {r.vehicle_id: tuple(r)[1:4] for r in found.collect()}
     assert got == {1: (2, 4, 0), 2: (0, 0, 0), 3: (0, 0, 0), 4: (2, 0, None)}
     assert {r.vehicle_id for r in found.where("clean_style is null").collect()} == {4}
+
+
+def test_weights_behind_made_up_trips(spark):
+    weights = (100.0, 2.0, 5.0, -1.5)
+    trips = []
+    for i in range(12):
+        v, r, t, km = 30.0 + 7 * i, i * i % 5, 20.0 + 3 * (i % 4), 1.0 + i
+        per_km = sum(w * x for w, x in zip(weights, (1, abs(v - 60), r, abs(t - 24))))
+        trips.append((v, t, r, km, km * per_km))
+    schema = "v double, t double, r long, km double, air double"
+    found = formula_fit.fit_formula(spark.createDataFrame(trips, schema)).collect()
+    assert [r.term for r in found] == ["base", "speed", "rapid_accel", "temperature"]
+    assert [r.weight for r in found] == pytest.approx(weights)
+    assert [r.relative_weight for r in found] == pytest.approx([w / 100 for w in weights])
+    assert [round(r.formula_relative_weight * 14.5, 9) for r in found] == [14.5, 0.05, 0.8, 0.2] and found[0].trips == 12
+    for few in (trips[:3], []):
+        found = formula_fit.fit_formula(spark.createDataFrame(few, schema)).collect()
+        assert {(r.weight, r.relative_weight, r.trips) for r in found} == {(None, None, len(few))}
+
+
+def test_trips_that_can_be_measured(spark):
+    # Vehicle 1 drives 36 km/h for 10 s with an air reading, then for 10 s without one.
+    made_up = [(0, 1, 1, 0, 0.0, 20.0, 1.0, None), (1, 1, 1, 10_000, 36.0, 20.0, 2.0, None), (2, 1, 1, 20_000, 36.0, 22.0, None, None)]
+    made_up += [(3, 1, None, 0, 9.0, 20.0, 1.0, None), (4, 1, None, 9000, 9.0, 20.0, 1.0, None), (5, 2, 1, 0, 9.0, None, 1.0, None), (6, 2, 1, 9000, 9.0, None, 1.0, None)]
+    found = formula_fit.trip_conditions(steps.flagged_steps(spark.createDataFrame(made_up, SCHEMA))).collect()
+    assert [tuple(r) for r in found] == [(1, 1, 36.0, 21.0, 0, pytest.approx(0.1), 20.0)]
