@@ -30,7 +30,7 @@ def process_uploads(
     absent ones as NULL.  Returns the table as read back, so a rerun on the
     same input gives the same table.
     """
-    lines = csv_telemetry.read_upload_lines(spark, upload_folder)
+    lines = csv_telemetry.stored_lines(spark, csv_telemetry.read_upload_lines(spark, upload_folder))
     if report_path:
         audit = csv_telemetry.csv_file_audit(lines)
         csv_telemetry.quarantined_files(audit).write.mode("overwrite").parquet(report_path)

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from drivescope.functions.numeric import nan_to_null
 from drivescope.schemas import CSV_FIELDS, CSV_SCAN_SCHEMA, CSV_STANDARD_HEADER
+from drivescope.session import new_location
 
 BOM = "\ufeff"  # byte-order mark
 CSV_SUFFIX = ".csv"
@@ -95,6 +95,17 @@ def read_upload_lines(spark: SparkSession, folder: str, csv_only: bool = True) -
     return lines_of_text(_csv_text(spark, folder, csv_only), _root_path(spark, folder))
 
 
+def stored_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """The lines written once as a table and read back.
+
+    Numbering, headers and records each read the lines again; an upload can be
+    thousands of small files, which are slow to open each time.
+    """
+    path = new_location(spark, "upload-lines")
+    lines.write.parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
 def _csv_text(spark: SparkSession, folder: str, csv_only: bool = True) -> DataFrame:
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if csv_only:
@@ -110,8 +121,8 @@ def _strip_line(c: Column) -> Column:
 
     A line cut short inside a quoted note so keeps the fields before it.
     """
-    line = F.regexp_replace(c, "\r$", "")
-    open_quote = F.regexp_count(line, F.lit('"')) % 2 == 1
+    line = F.when(c.contains("\r"), F.regexp_replace(c, "\r$", "")).otherwise(c)
+    open_quote = c.contains('"') & (F.regexp_count(c, F.lit('"')) % 2 == 1)
     return F.when(open_quote, F.concat(line, F.lit('"'))).otherwise(line)
 
 
@@ -134,13 +145,18 @@ def header_table(lines: DataFrame) -> DataFrame:
 def _bigint(c: Column) -> Column:
     """Whole numbers, also written as '1000.0'; anything else is NULL."""
     d = c.try_cast(DecimalType(38, 6))
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    return F.coalesce(c.try_cast("bigint"), F.when(d == F.floor(d), d.try_cast("bigint")))
 
 
 def _double(c: Column) -> Column:
     """Decimal numbers; anything else, such as '12.5d' or 'Infinity', is NULL."""
     value = F.when(F.trim(c).rlike(DECIMAL), c.try_cast("double"))
-    return F.when(F.abs(nan_to_null(value)) < float("inf"), value)
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def _fields(line: Column) -> Column:
+    """The fields of a line; only lines that hold a quote need the slow search for separators."""
+    return F.when(line.contains('"'), F.split(line, FIELD_SEPARATOR)).otherwise(F.split(line, ","))
 
 
 def parse_telemetry_lines(lines: DataFrame) -> DataFrame:
@@ -154,31 +170,31 @@ def parse_telemetry_lines(lines: DataFrame) -> DataFrame:
     The header table has one row per file.  It joins the records on file_name;
     Spark broadcasts it when its measured size is under the broadcast limit and
     otherwise sorts both sides, with skewed files split by adaptive execution.
+
+    Each line is split once: its fields come out of ``inline``, through which Spark
+    pushes no filter, so a later filter on a value doesn't split the line again for
+    every mention of that value.
     """
     readable = lines.where(F.col("file_name").endswith(CSV_SUFFIX))
-    headers = header_table(readable)
+    positions = [F.array_position(F.col("names"), header).cast("int").alias(f"_i_{col}") for header, col, _ in CSV_FIELDS]
+    headers = header_table(readable).select("file_name", *positions)
 
     body = _strip_line(F.col("line"))
     records = readable.where((F.col("line_no") > 1) & (F.trim(body) != "")).select(
         "file_name", "line_no", body.alias("_body")
     )
-    positions = {
-        col: F.array_position(F.col("names"), header).cast("int") for header, col, _ in CSV_FIELDS
-    }
-    joined = records.join(headers.select("file_name", "names"), "file_name")
-    parsed = joined.select(
-        "file_name", "line_no", F.split("_body", FIELD_SEPARATOR).alias("_f"), *[p.alias(f"_i_{c}") for c, p in positions.items()]
-    )
 
-    def field(col: str) -> Column:
+    def field(fields: Column, col: str) -> Column:
         i = F.col(f"_i_{col}")
-        raw = F.trim(F.when(i > 0, F.try_element_at(F.col("_f"), i)))
-        return F.regexp_replace(F.regexp_replace(raw, '^"(.*)"$', "$1"), '""', '"')
-
-    typed = []
-    for _, col, kind in CSV_FIELDS:
-        typed.append((_bigint(field(col)) if kind == "bigint" else _double(field(col))).alias(col))
-    return parsed.select("file_name", F.col("line_no").cast("int"), *typed)
+        raw = F.trim(F.when(i > 0, F.try_element_at(fields, i)))
+        unquoted = F.regexp_replace(F.regexp_replace(raw, '^"(.*)"$', "$1"), '""', '"')
+        return F.when(raw.contains('"'), unquoted).otherwise(raw)
+
+    # A lambda variable stands for the split line, so that all fields share it.
+    texts = F.transform(F.array(_fields(F.col("_body"))), lambda f: F.struct(*[field(f, col).alias(col) for _, col, _ in CSV_FIELDS]))
+    split = records.join(headers, "file_name").select("file_name", "line_no", F.inline(texts))
+    typed = [(_bigint(F.col(col)) if kind == "bigint" else _double(F.col(col))).alias(col) for _, col, kind in CSV_FIELDS]
+    return split.select("file_name", F.col("line_no").cast("int"), *typed)
 
 
 def scan_telemetry(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,3 +167,12 @@ def test_comma_in_a_quoted_column_name(spark):
     assert rows(csv_telemetry.parse_telemetry_lines(table)) == [("a.csv", 2, 7, 1, 5, 10.0, 4.0, 3.0)]
     audit = csv_telemetry.csv_file_audit(table).first()
     assert (audit["missing_columns"], audit["short_records"]) == ("", 0)
+
+
+def test_a_filter_on_values_splits_no_line_again(spark):
+    lines = spark.createDataFrame([("a.csv", 1, HEADER), ("a.csv", 2, "1,2,3,4,5,6,7,8,9,10")], "file_name string, line_no int, line string")
+    found = csv_telemetry.parse_telemetry_lines(lines).where("speed_kmh is not null and ts_ms is not null")
+    assert [(r["vehicle_id"], r["ts_ms"], r["speed_kmh"]) for r in found.collect()] == [(2, 4, 7.0)]
+    body = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "split(_body" in x]
+    # Once for a line with quotes, once for one without.
+    assert len(body) == 1 and body[0].count("split(_body") == 2
