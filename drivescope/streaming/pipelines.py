@@ -23,6 +23,8 @@ from drivescope.streaming.profile_state import ProfileState
 
 #: The file source forgets, and then skips, files older than this against the newest one.
 MAX_FILE_AGE = "36500d"
+#: Text that a batch of uploads takes.  Uploads are many small files, and a batch has a fixed cost.
+UPLOAD_BYTES_PER_BATCH = 256 << 20
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -67,13 +69,18 @@ def stream_driving_events(spark: SparkSession, source: DataFrame, state_dir: str
     return state.events().drop("_bucket")
 
 
-def csv_upload_stream(spark: SparkSession, folder: str, files_per_batch: int = 8, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
-    """Lines of '.csv' files landing anywhere under ``folder`` (with file metadata)."""
+def csv_upload_stream(
+    spark: SparkSession, folder: str, bytes_per_batch: int = UPLOAD_BYTES_PER_BATCH, max_file_age: str = MAX_FILE_AGE
+) -> DataFrame:
+    """Lines of '.csv' files landing anywhere under ``folder`` (with file metadata).
+
+    A batch takes as many waiting files as ``bytes_per_batch`` allows, at least one, so the
+    number of batches follows the size of the uploads and not the number of files."""
     return (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", f"*{csv_telemetry.CSV_SUFFIX}")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("maxFileAge", max_file_age)
         .option("lineSep", "\n")
         .load(folder)
@@ -83,7 +90,7 @@ def csv_upload_stream(spark: SparkSession, folder: str, files_per_batch: int = 8
 
 def _parsed_batch(spark: SparkSession, folder: str, batch: DataFrame) -> DataFrame:
     lines = csv_telemetry.lines_of_text(batch, csv_telemetry._root_path(spark, folder))
-    return csv_telemetry.parse_telemetry_lines(lines)
+    return csv_telemetry.parse_telemetry_lines(csv_telemetry.stored_lines(spark, lines))
 
 
 def ingest_csv_stream(spark: SparkSession, folder: str, table: str, checkpoint: str, available_now: bool = True):
@@ -100,14 +107,16 @@ def ingest_csv_stream(spark: SparkSession, folder: str, table: str, checkpoint:
     return spark.read.parquet(table).drop("batch")
 
 
-def stream_csv_profiles(spark: SparkSession, folder: str, state_dir: str, checkpoint: str) -> DataFrame:
+def stream_csv_profiles(
+    spark: SparkSession, folder: str, state_dir: str, checkpoint: str, bytes_per_batch: int = UPLOAD_BYTES_PER_BATCH
+) -> DataFrame:
     """Profiles kept current as CSV files land in ``folder``."""
     state = ProfileState(spark, state_dir, READING_ORDER)
 
     def handle(batch: DataFrame, batch_id: int):
         state.apply(_parsed_batch(spark, folder, batch), batch_id, checkpoint)
 
-    _run(csv_upload_stream(spark, folder), handle, checkpoint)
+    _run(csv_upload_stream(spark, folder, bytes_per_batch), handle, checkpoint)
     return state.profiles()
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from drivescope.plans import catalog, csv_job
 from drivescope.sources import csv_telemetry
+from drivescope.streaming import pipelines
 from tests.conftest import rows
 
 HEADER = "DayNum,VehId,Trip,Timestampms,Latitude_deg,Longitude_deg,Vehicle_Speed_km_per_h,MAF_g_per_sec,Engine_RPM,OAT_DegC"
@@ -176,3 +177,16 @@ def test_a_filter_on_values_splits_no_line_again(spark):
     body = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "split(_body" in x]
     # Once for a line with quotes, once for one without.
     assert len(body) == 1 and body[0].count("split(_body") == 2
+
+
+def test_profiles_of_many_small_uploads_take_one_refresh(spark, tmp_folder):
+    """Made-up files as above; a smaller limit takes a few at a time, with the same result."""
+    for i in range(9):
+        write(f"{tmp_folder}/in", f"{i}.csv", f"{HEADER}\n1,{i % 3},{i},1000,0,0,10,1,1,20\n1,{i % 3},{i},2000,0,0,30,1,1,20")
+    found = pipelines.stream_csv_profiles(spark, f"{tmp_folder}/in", f"{tmp_folder}/state", f"{tmp_folder}/p1")
+    assert [(r["vehicle_id"], r["total_trips"], r["rapid_accel_count"]) for r in found.orderBy("vehicle_id").collect()] == [(v, 3, 3) for v in range(3)]
+    assert len([n for n in os.listdir(f"{tmp_folder}/state/log") if n.endswith(".json") and n[0] != "."]) == 1
+    few = 4 * os.path.getsize(f"{tmp_folder}/in/0.csv")
+    again = pipelines.stream_csv_profiles(spark, f"{tmp_folder}/in", f"{tmp_folder}/state2", f"{tmp_folder}/p2", bytes_per_batch=few)
+    assert rows(again) == rows(found)
+    assert len([n for n in os.listdir(f"{tmp_folder}/state2/log") if n.endswith(".json") and n[0] != "."]) > 1
