@@ -93,7 +93,14 @@ def _parsed_batch(spark: SparkSession, folder: str, batch: DataFrame) -> DataFra
     return csv_telemetry.parse_telemetry_lines(csv_telemetry.stored_lines(spark, lines))
 
 
-def ingest_csv_stream(spark: SparkSession, folder: str, table: str, checkpoint: str, available_now: bool = True):
+def ingest_csv_stream(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    bytes_per_batch: int = UPLOAD_BYTES_PER_BATCH,
+):
     """Append the typed records of every new CSV file under ``folder`` to ``table``.
 
     Each micro-batch takes whole files (the file source never splits a file
@@ -103,7 +110,7 @@ def ingest_csv_stream(spark: SparkSession, folder: str, table: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int):
         _parsed_batch(spark, folder, batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    _run(csv_upload_stream(spark, folder), handle, checkpoint, available_now)
+    _run(csv_upload_stream(spark, folder, bytes_per_batch), handle, checkpoint, available_now)
     return spark.read.parquet(table).drop("batch")
 
 

@@ -179,6 +179,15 @@ def test_a_filter_on_values_splits_no_line_again(spark):
     assert len(body) == 1 and body[0].count("split(_body") == 2
 
 
+def test_many_small_uploads_make_one_batch(spark, tmp_folder):
+    """Twenty made-up files, each a second of driving."""
+    for i in range(20):
+        write(f"{tmp_folder}/in", f"{i}.csv", f"{HEADER}\n1,{i % 3},{i},1000,0,0,10,1,1,20\n1,{i % 3},{i},2000,0,0,30,1,1,20")
+    table = pipelines.ingest_csv_stream(spark, f"{tmp_folder}/in", f"{tmp_folder}/table", f"{tmp_folder}/p1")
+    assert table.count() == 40
+    assert [n for n in os.listdir(f"{tmp_folder}/table") if n.startswith("batch=")] == ["batch=0"]
+
+
 def test_profiles_of_many_small_uploads_take_one_refresh(spark, tmp_folder):
     """Made-up files as above; a smaller limit takes a few at a time, with the same result."""
     for i in range(9):
