@@ -30,10 +30,10 @@ TREES = 100
 LEARNING_RATE = 0.1
 MAX_DEPTH = 5
 SEED = 42
-# Rows per partition for fitting: profiles are one row per vehicle, so the
-# training table is small next to the telemetry and few partitions keep the
-# per-tree jobs cheap; large fleets still spread over many partitions.
-ROWS_PER_PARTITION = 200_000
+# Rows per partition for fitting: every tree level is a small job over all rows.
+# A partition of fewer than the first number isn't worth a task; beyond one
+# partition per core, partitions grow up to the second number.
+LEAST_ROWS, MOST_ROWS = 20_000, 200_000
 
 
 def energy_pipeline(
@@ -63,12 +63,14 @@ def energy_pipeline(
     return Pipeline(stages=[assembler, gbt])
 
 
+def fit_partitions(rows: int, cores: int) -> int:
+    return max(1, -(-rows // MOST_ROWS), min(cores, -(-rows // LEAST_ROWS)))
+
+
 def train_energy_model(profiles: DataFrame, **params) -> PipelineModel:
     """Fit the model on every profile row."""
     rows = training_set(profiles)
-    n = rows.count()
-    parts = max(1, min(rows.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
-    rows = rows.repartition(parts).cache()
+    rows = rows.repartition(fit_partitions(rows.count(), profiles.sparkSession.sparkContext.defaultParallelism)).cache()
     try:
         return energy_pipeline(**params).fit(rows)
     finally:

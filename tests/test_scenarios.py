@@ -100,3 +100,7 @@ def test_new_rows_at_an_old_path_give_a_new_model(spark, sf0001, tmp_folder, mon
     changed = catalog.stored_profiles(spark, sf0001).withColumn("total_energy_proxy", F.col("total_energy_proxy") * 2)
     changed.write.mode("overwrite").parquet(path)
     assert energy_model.fitted_model(spark.read.parquet(path)) is not first
+
+
+def test_a_large_fleet_is_fitted_on_every_core():
+    assert [energy_model.fit_partitions(n, 12) for n in (0, 500, 20_000, 50_000, 500_000, 3_000_000)] == [1, 1, 1, 3, 12, 15]
