@@ -56,8 +56,8 @@ def energy_pipeline(
         seed=seed,
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
-        # Keep each row's tree node between levels instead of recomputing it.
-        cacheNodeIds=True,
+        # Walking down a shallow tree again is cheaper than storing each row's node at every level.
+        cacheNodeIds=False,
         maxMemoryInMB=512,
     )
     return Pipeline(stages=[assembler, gbt])

@@ -104,3 +104,8 @@ def test_new_rows_at_an_old_path_give_a_new_model(spark, sf0001, tmp_folder, mon
 
 def test_a_large_fleet_is_fitted_on_every_core():
     assert [energy_model.fit_partitions(n, 12) for n in (0, 500, 20_000, 50_000, 500_000, 3_000_000)] == [1, 1, 1, 3, 12, 15]
+
+
+def test_fitting_stores_no_tree_nodes_of_rows():
+    """Storing them took half the time of a fit; the trees are the same without."""
+    assert energy_model.energy_pipeline().getStages()[1].getCacheNodeIds() is False
