@@ -52,6 +52,11 @@ from drivescope.schemas import DEFAULT_BUCKET_MS, PROFILE_COLUMNS, PROFILE_SCHEM
 from drivescope.session import list_names, path_exists, read_text, write_text
 
 UNIT = [*KEYS, "_bucket"]
+# What totals and events take from a kept step besides its unit.
+STEP_COLUMNS = [
+    *["sample_id", "ts_ms", "speed_kmh", "out_temp_c", "maf_gps"],
+    *["delta_t_sec", "accel_mps2", "is_rapid_accel", "is_harsh_brake"],
+]
 
 
 class ProfileState:
@@ -227,7 +232,11 @@ class ProfileState:
         flagged = flagged_steps(samples, self.order, bucket_ms=self.bucket_ms, complete=True).withColumn(
             "_bucket", time_bucket(self.bucket_ms)
         )
-        flagged = self._materialize(rows_with(flagged, affected, UNIT), batch_id, "flagged")
+        flagged = rows_with(flagged, affected, UNIT)
+        if self.with_events:
+            # Totals and events both need the steps.  For totals alone they are not worth storing.
+            steps = flagged.select(*UNIT, *STEP_COLUMNS)
+            flagged = self._materialize(steps, batch_id, "flagged")
         parts = step_partials(flagged, UNIT)
         zero = {c: F.lit(0).cast("bigint") for c in COUNT_PARTS}
         recomputed = (

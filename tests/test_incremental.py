@@ -53,6 +53,14 @@ def test_incremental_equals_batch(spark, telemetry, tmp_folder, every_hours):
     assert again == batch
 
 
+@pytest.mark.parametrize("with_events", [False, True])
+def test_steps_are_stored_only_for_events(spark, telemetry, tmp_folder, with_events):
+    state = ProfileState(spark, os.path.join(tmp_folder, "state"), with_events=with_events)
+    state.apply(telemetry)
+    assert ("flagged" in os.listdir(os.path.join(tmp_folder, "state", "work", "batch=0"))) == with_events
+    assert rows(state.profiles()) == rows(profiles.vehicle_profiles(telemetry))
+
+
 def test_stream_with_restart_equals_batch(spark, telemetry, tmp_folder):
     arrivals = os.path.join(tmp_folder, "arrivals")
     day = F.date_format("received_at", "yyyyMMdd")
