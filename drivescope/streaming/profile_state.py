@@ -44,7 +44,7 @@ from drivescope.operators.steps import (
     KEYS,
     SAMPLE_ORDER,
     complete_samples,
-    event_rows,
+    event_type,
     flagged_steps,
     time_bucket,
 )
@@ -52,11 +52,8 @@ from drivescope.schemas import DEFAULT_BUCKET_MS, PROFILE_COLUMNS, PROFILE_SCHEM
 from drivescope.session import list_names, path_exists, read_text, write_text
 
 UNIT = [*KEYS, "_bucket"]
-# What totals and events take from a kept step besides its unit.
-STEP_COLUMNS = [
-    *["sample_id", "ts_ms", "speed_kmh", "out_temp_c", "maf_gps"],
-    *["delta_t_sec", "accel_mps2", "is_rapid_accel", "is_harsh_brake"],
-]
+# What an event tells besides its unit, time and type.
+EVENT_VALUES = ["sample_id", "speed_kmh", "delta_t_sec", "accel_mps2"]
 
 
 class ProfileState:
@@ -224,20 +221,26 @@ class ProfileState:
         # Days whose partitions change; one number per day, so the list is small.
         days = [r[0] for r in affected.select("_day").distinct().collect()]
 
+        # Every new sample is in a needed unit.  Of earlier batches only few are, so only these are looked up.
         # The store is partitioned by day of bucket; only days with a needed unit are read.
         needed_days = [r[0] for r in needed.select("_day").distinct().collect()]
         with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-        stored = self.spark.read.schema(with_batch).parquet(self._path("samples")).drop("batch")
-        samples = rows_with(stored.where(F.col("_day").isin(needed_days)), needed, [*UNIT, "_day"]).drop("_bucket", "_day")
+        stored = self.spark.read.schema(with_batch).parquet(self._path("samples"))
+        earlier = stored.where((F.col("batch") != batch_id) & F.col("_day").isin(needed_days)).drop("batch")
+        samples = new.drop("_bucket").unionByName(rows_with(earlier, needed, [*UNIT, "_day"]).drop("_bucket", "_day"))
         flagged = flagged_steps(samples, self.order, bucket_ms=self.bucket_ms, complete=True).withColumn(
             "_bucket", time_bucket(self.bucket_ms)
         )
-        flagged = rows_with(flagged, affected, UNIT)
         if self.with_events:
-            # Totals and events both need the steps.  For totals alone they are not worth storing.
-            steps = flagged.select(*UNIT, *STEP_COLUMNS)
-            flagged = self._materialize(steps, batch_id, "flagged")
-        parts = step_partials(flagged, UNIT)
+            # One pass gives totals and events: each event is a group of its own, beside the other steps of its unit.
+            flagged = flagged.withColumn("event_type", event_type())
+            event_ts = F.when(F.col("event_type").isNotNull(), F.col("ts_ms"))
+            values = [F.max(c).alias(c) for c in EVENT_VALUES]
+            found = step_partials(flagged.withColumn("_event_ts", event_ts), [*UNIT, "event_type", "_event_ts"], values)
+            found = self._materialize(rows_with(found, affected, UNIT), batch_id, "flagged")
+            parts = merge_partials(found, UNIT, trips=False)
+        else:
+            parts = step_partials(flagged, UNIT)
         zero = {c: F.lit(0).cast("bigint") for c in COUNT_PARTS}
         recomputed = (
             join_on(affected, parts, UNIT, "left")
@@ -255,14 +258,13 @@ class ProfileState:
         fresh.write.mode("overwrite").parquet(self._path("profiles", f"batch={batch_id}"))
 
         if self.with_events:
-            ev = event_rows(flagged).withColumns(
-                {"_bucket": time_bucket(self.bucket_ms), "_day": self._day(time_bucket(self.bucket_ms))}
-            )
+            ev = found.where("event_type is not null").withColumnRenamed("_event_ts", "ts_ms")
+            ev = ev.withColumn("_day", self._day(F.col("_bucket")))
             events_live = self._read_live("events", self._event_schema())
             old = rows_with(events_live.where(touched & F.col("event_type").isNotNull()), affected, UNIT, "left_anti")
             # A day whose last event is gone still needs a row, or publishing would leave it as it was.
             empty = affected.select("_day").distinct()
-            staged = old.unionByName(ev).unionByName(empty, allowMissingColumns=True)
+            staged = old.unionByName(ev.select(*old.columns)).unionByName(empty, allowMissingColumns=True)
             self._materialize(staged, batch_id, "events", self._event_schema())
 
 

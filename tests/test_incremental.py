@@ -61,6 +61,19 @@ def test_steps_are_stored_only_for_events(spark, telemetry, tmp_folder, with_eve
     assert rows(state.profiles()) == rows(profiles.vehicle_profiles(telemetry))
 
 
+def test_stored_steps_grow_with_events_not_samples(spark, tmp_folder):
+    # Invented drive: 2,000 even samples within ten-minute units, then one hard brake.
+    rows_in = [(i, 1, 1, i * 1000, 50.0, 10.0, 5.0, dt.datetime(2026, 3, 2)) for i in range(2000)]
+    rows_in.append((2000, 1, 1, 2_000_000, 10.0, 10.0, 5.0, dt.datetime(2026, 3, 2)))
+    drive = spark.createDataFrame(rows_in, SCHEMA)
+    state = ProfileState(spark, os.path.join(tmp_folder, "state"), with_events=True)
+    state.apply(drive)
+    # Four units, and the one event.
+    assert spark.read.parquet(os.path.join(tmp_folder, "state", "work", "batch=0", "flagged")).count() == 5
+    assert rows(state.profiles()) == rows(profiles.vehicle_profiles(drive))
+    assert rows(state.events().drop("_bucket")) == rows(steps.driving_event_steps(drive))
+
+
 def test_stream_with_restart_equals_batch(spark, telemetry, tmp_folder):
     arrivals = os.path.join(tmp_folder, "arrivals")
     day = F.date_format("received_at", "yyyyMMdd")
